@@ -103,15 +103,20 @@ class DeclarationPipeline:
     def weights(self) -> DataFrame:
         return sales.article_weights(self.inputs.articles, self.settings)
 
-    @cached_property
-    def combined(self) -> DataFrame:
-        """Combined article x country rows with material record, parse and weights."""
-        joined = sales.combine_article_sales(self.enriched, self.article_materials_parsed, self.weights)
+    def combine(self, sales_sums: DataFrame) -> DataFrame:
+        """Summed sales (article, country and any finer key) with attributes, parse and weights."""
+        enriched = sales.enrich_sales(sales_sums, self.inputs.articles)
+        joined = sales.combine_article_sales(enriched, self.article_materials_parsed, self.weights)
         # Sales of articles without a material record have no parse at all.
         return joined.withColumn(
             "components", F.coalesce(F.col("components"), F.array().cast(composition.COMPONENT_TYPE))
         ).withColumn("alias_flag", F.coalesce(F.col("alias_flag"), F.lit(False)))
 
+    @cached_property
+    def combined(self) -> DataFrame:
+        """Combined article x country rows with material record, parse and weights."""
+        return self.combine(self.period_sales)
+
     # -- reports ----------------------------------------------------------------
 
     @cached_property
