@@ -168,12 +168,14 @@ def group_weight_totals(group_rows: DataFrame) -> DataFrame:
     )
 
 
-SHARE_ORDER = [
-    F.col("mcc_1_name").asc(),
-    F.col("bss_2_name").asc(),
-    F.col("Material_Share_Percentage").desc(),
-    F.col("Material").asc(),
-]
+def share_order() -> list[Column]:
+    """Categories ascending, largest share first, material to break ties."""
+    return [
+        F.col("mcc_1_name").asc(),
+        F.col("bss_2_name").asc(),
+        F.col("Material_Share_Percentage").desc(),
+        F.col("Material").asc(),
+    ]
 
 
 def material_share(group_rows: DataFrame) -> DataFrame:
@@ -194,7 +196,7 @@ def material_share(group_rows: DataFrame) -> DataFrame:
 
 def order_shares(report_a: DataFrame) -> DataFrame:
     """Report A in presentation order: categories ascending, largest share first."""
-    return report_a.orderBy(*SHARE_ORDER)
+    return report_a.orderBy(*share_order())
 
 
 def material_share_report(components: DataFrame, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
