@@ -436,3 +436,109 @@ def approx_top_fragments(spark: SparkSession, root: str, settings: DeclarationSe
     """The most frequent unrecognised fragment names."""
     p = DeclarationPipeline.load(spark, root, settings)
     return approx.top_fragments(composition_unrecognized(p))
+
+
+# -- jobs that write tables ----------------------------------------------------------
+# Their output goes to a folder of this job inside the session's shared work folder.
+
+
+def ingest_daily_sales(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Load the sales feed into a date-partitioned table; returns the written table."""
+    from matwise.sources import ingest
+    from matwise.sources.tables import table_path
+    from matwise.sources.workspace import job_dir
+
+    return ingest.ingest_daily_sales(spark, table_path(root, "daily_sales"), job_dir(spark, "tables", "daily_sales"))
+
+
+def ingest_article_properties(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Load the property export into a table; returns the written table."""
+    from matwise.sources import ingest
+    from matwise.sources.tables import table_path
+    from matwise.sources.workspace import job_dir
+
+    return ingest.ingest_article_properties(
+        spark, table_path(root, "article_properties"), job_dir(spark, "tables", "article_properties")
+    )
+
+
+def ingest_articles(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Load the article master into a table, with a side table of repeated ids; returns the table."""
+    from matwise.sources import ingest
+    from matwise.sources.tables import table_path
+    from matwise.sources.workspace import job_dir
+
+    return ingest.ingest_articles(
+        spark,
+        table_path(root, "articles"),
+        job_dir(spark, "tables", "articles"),
+        job_dir(spark, "tables", "articles_repeated_ids"),
+    )
+
+
+def annual_declaration_run(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write Reports A, B and C with totals for the period; returns the summary."""
+    from matwise.plans import runs
+    from matwise.sources.workspace import job_dir
+
+    return runs.annual_declaration_run(spark, root, job_dir(spark, "declaration"), settings)
+
+
+def declaration_export_by_country(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Write Report B as one folder per country; returns the manifest."""
+    from matwise.plans import runs
+    from matwise.sources.workspace import job_dir
+
+    return runs.declaration_export_by_country(spark, root, job_dir(spark, "export"), settings)
+
+
+def incremental_sales_merge(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Merge every pending daily load into the maintained period totals; returns the table."""
+    from matwise.plans import incremental
+    from matwise.sources.workspace import job_dir
+
+    return incremental.incremental_sales_merge(
+        spark, read_table(spark, root, "daily_sales"), job_dir(spark, "incremental_sales"), settings
+    )
+
+
+def _landed_feed(spark: SparkSession, root: str) -> str:
+    from matwise.sources.workspace import job_dir
+    from matwise.streaming.feed import land_loads
+
+    landing = job_dir(spark, "feed")
+    land_loads(read_table(spark, root, "daily_sales"), landing)
+    return landing
+
+
+def streaming_sales_totals(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Daily totals per country maintained from the feed stream, processed to the end."""
+    from matwise.sources.workspace import job_dir
+    from matwise.streaming import jobs as streams
+
+    landing = _landed_feed(spark, root)
+    out = job_dir(spark, "streaming_sales_totals")
+    streams.start_sales_totals(spark, landing, out).awaitTermination()
+    return streams.read_sales_totals(spark, out)
+
+
+def streaming_material_weight(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Daily kilograms per material maintained from the feed stream, processed to the end."""
+    from matwise.sources.workspace import job_dir
+    from matwise.streaming import jobs as streams
+
+    landing = _landed_feed(spark, root)
+    out = job_dir(spark, "streaming_material_weight")
+    streams.start_material_weight(spark, root, landing, out, settings).awaitTermination()
+    return streams.read_material_weight(spark, out)
+
+
+def restartable_declaration_stream(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Report B maintained from the feed stream, processed to the end."""
+    from matwise.sources.workspace import job_dir
+    from matwise.streaming import jobs as streams
+
+    landing = _landed_feed(spark, root)
+    out = job_dir(spark, "declaration_stream")
+    streams.start_declaration_stream(spark, root, landing, out, settings).awaitTermination()
+    return streams.read_declaration(spark, out)

@@ -31,6 +31,11 @@ class DeclarationPipeline:
     ) -> "DeclarationPipeline":
         return cls(DeclarationInputs.load(spark, root), settings)
 
+    def with_combined(self, combined: DataFrame) -> "DeclarationPipeline":
+        """Use an already computed (for example written and read back) combined relation."""
+        self.__dict__["combined"] = combined
+        return self
+
     # -- properties -------------------------------------------------------
 
     @cached_property

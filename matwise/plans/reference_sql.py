@@ -525,3 +525,43 @@ QUERIES: dict[str, str] = {
         ORDER BY n_fragments_est DESC, name LIMIT 50"""
     ),
 }
+
+
+def _summary_row(name: str, report: str) -> str:
+    return (
+        f"SELECT '{name}' AS report, count(*) AS row_count, sum(net_despatch_qty)::BIGINT AS total_qty, "
+        f"(sum(round(Total_Weight * 100)::BIGINT))::DOUBLE / 100.0 AS total_kg FROM {report}"
+    )
+
+
+QUERIES.update({
+    "ingest_daily_sales": "SELECT * FROM daily_sales",
+    "ingest_article_properties": "SELECT * FROM article_properties",
+    "ingest_articles": "SELECT * FROM articles",
+    "incremental_sales_merge": _q("SELECT * FROM period_sales"),
+    "restartable_declaration_stream": MATERIAL_DECLARATION_REPORT,
+    "streaming_sales_totals": (
+        "SELECT date_date, country_code, count(*) AS n_rows, sum(actualised_sales_qty)::BIGINT AS actualised_sales_qty, "
+        "sum(net_despatch_qty)::BIGINT AS net_despatch_qty FROM daily_sales GROUP BY date_date, country_code"
+    ),
+    "streaming_material_weight": _q(
+        f"""SELECT date_date, country_code, Material, {units_to_kg('sum(u)')} AS kg FROM (
+          SELECT r.date_date, r.country_code, c.material AS Material,
+                 c.pct::HUGEINT * w.article_gross_weight_num::HUGEINT * r.net_despatch_qty::HUGEINT AS u
+          FROM period_rows r
+          JOIN articles a ON r.article_id = a.article_id
+          JOIN materials_parsed m ON r.article_id = m.article_id
+          JOIN weights w ON r.article_id = w.article_id,
+          unnest(m.components) AS t(c)
+          WHERE a.business_model_desc = 'Private label' AND len(m.components) > 0)
+        GROUP BY ALL"""
+    ),
+    "annual_declaration_run": _q(
+        "SELECT 'A' AS report, count(*) AS row_count, NULL::BIGINT AS total_qty, NULL::DOUBLE AS total_kg FROM report_a "
+        f"UNION ALL {_summary_row('B', 'report_b')} UNION ALL {_summary_row('C', 'report_c')}"
+    ),
+    "declaration_export_by_country": _q(
+        "SELECT country_code, count(*) AS n_rows, sum(net_despatch_qty)::BIGINT AS total_qty, "
+        "(sum(round(Total_Weight * 100)::BIGINT))::DOUBLE / 100.0 AS total_kg FROM report_b GROUP BY country_code"
+    ),
+})
