@@ -419,6 +419,14 @@ def declaration_scope_coverage(spark: SparkSession, root: str, settings: Declara
     )
 
 
+def fuzzy_fragment_suggestions(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Dictionary entries within a small edit distance of unrecognised fragment names."""
+    from matwise.operators import suggest
+
+    p = DeclarationPipeline.load(spark, root, settings)
+    return suggest.fuzzy_suggestions(composition_unrecognized(p), p.inputs.material_names, p.inputs.material_aliases)
+
+
 # -- approximate views -------------------------------------------------------------
 
 

@@ -565,3 +565,17 @@ QUERIES.update({
         "(sum(round(Total_Weight * 100)::BIGINT))::DOUBLE / 100.0 AS total_kg FROM report_b GROUP BY country_code"
     ),
 })
+
+
+QUERIES["fuzzy_fragment_suggestions"] = _q(
+    """SELECT name, candidate, target, distance FROM (
+      SELECT *, min(distance) OVER (PARTITION BY name) AS best FROM (
+        SELECT n.name, c.candidate, c.target, levenshtein(n.name, c.candidate)::INTEGER AS distance
+        FROM (SELECT DISTINCT name FROM marked WHERE name <> '' AND NOT recognized AND length(name) >= 4
+                AND text IN (SELECT composition_text FROM collapsed)) n,
+             (SELECT alias AS candidate, material AS target FROM material_aliases
+              UNION ALL SELECT material, material FROM material_names
+                WHERE material NOT IN (SELECT alias FROM material_aliases)) c)
+      WHERE distance <= 2)
+    WHERE distance = best"""
+)
