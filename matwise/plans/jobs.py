@@ -372,7 +372,7 @@ def fallback_composition_declaration(spark: SparkSession, root: str, settings: D
     texts = (
         m.select(F.col("composition_text").alias("text"))
         .unionByName(m.select(F.col("main_material_text").alias("text")))
-        .unionByName(m.select(F.element_at(F.col("other_material_field"), 1).alias("text")).where(F.size("other_material_field") > 0))
+        .unionByName(m.select(F.try_element_at(F.col("other_material_field"), F.lit(1)).alias("text")).where(F.size("other_material_field") > 0))
         .where(F.col("text").isNotNull())
         .distinct()
     )
@@ -427,6 +427,21 @@ def fuzzy_fragment_suggestions(spark: SparkSession, root: str, settings: Declara
     return suggest.fuzzy_suggestions(composition_unrecognized(p), p.inputs.material_names, p.inputs.material_aliases)
 
 
+def main_material_prediction(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Predicted main material of articles whose composition recognises nothing."""
+    from matwise.operators import learn
+
+    p = DeclarationPipeline.load(spark, root, settings)
+    return learn.predict_main_material(p.inputs.articles, p.article_materials_parsed)
+
+
+def article_weight_imputation(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Estimated gross weight of articles without a plausible recorded weight."""
+    from matwise.operators import learn
+
+    return learn.impute_weights(read_table(spark, root, "articles"), settings.weight_cap_grams)
+
+
 # -- approximate views -------------------------------------------------------------
 
 
