@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Lookup tables (dictionary, scope lists) at or below this many rows are
-# broadcast; bigger ones take a shuffled join.
-LOOKUP_BROADCAST_ROWS = 100_000
 
+def lookup(df: DataFrame) -> DataFrame:
+    """A lookup table (dictionary, scope list) for a join, without a broadcast hint.
 
-def sized_broadcast(df: DataFrame, max_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) lookup table.
-    Beyond the bound the frame is returned as is, so Spark plans a shuffled join
-    (and adaptive execution may still broadcast it at run time).
+    Lookups are small, but their size is not assumed: Spark broadcasts a join
+    side only when its estimated size (the Parquet file size, at planning) or
+    its measured size (the shuffle output, under adaptive execution) is below
+    ``spark.sql.autoBroadcastJoinThreshold`` /
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and falls back to a
+    shuffled join beyond it. Checking the size that way costs no extra job.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return df

@@ -9,7 +9,8 @@ texts, so each text is read once however many articles and sales rows share it:
 4. recognize: keep names found in the material vocabulary, percent default 100;
 5. parse: gather each text's recognised components in position order.
 
-The dictionary tables are lookups of checked size, joined by broadcast.
+The dictionary tables are small lookups; Spark broadcasts them after checking
+their size (see :func:`matwise.functions.joins.lookup`).
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matwise.functions.joins import sized_broadcast
+from matwise.functions.joins import lookup
 from matwise.functions.text import FRAGMENT_SEPARATORS, fragment_percent, normalize_material_name
 
 COMPONENT_TYPE = "array<struct<pos:int,material:string,pct:bigint>>"
@@ -44,10 +45,8 @@ def normalize_material_names(tokens: DataFrame) -> DataFrame:
 
 def resolve_aliases(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """Adds ``resolved`` (the alias target, or the name itself) and ``alias_hit``."""
-    lookup = sized_broadcast(
-        aliases.select(F.col("alias").alias("_alias"), F.col("material").alias("_target"))
-    )
-    joined = names.join(lookup, names["name"] == lookup["_alias"], "left")
+    table = lookup(aliases.select(F.col("alias").alias("_alias"), F.col("material").alias("_target")))
+    joined = names.join(table, names["name"] == table["_alias"], "left")
     return joined.select(
         *[c for c in names.columns],
         F.coalesce(F.col("_target"), F.col("name")).alias("resolved"),
@@ -56,7 +55,7 @@ def resolve_aliases(names: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def _mark_recognized(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    known = sized_broadcast(vocabulary.select(F.col("material").alias("_known")).distinct())
+    known = lookup(vocabulary.select(F.col("material").alias("_known")).distinct())
     return resolved.join(known, resolved["resolved"] == known["_known"], "left").withColumn(
         "recognized", F.col("_known").isNotNull()
     ).drop("_known")
@@ -64,7 +63,7 @@ def _mark_recognized(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 def recognize_materials(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Fragments whose resolved name is a known material; a missing percent becomes 100."""
-    known = sized_broadcast(vocabulary.select(F.col("material").alias("_known")).distinct())
+    known = lookup(vocabulary.select(F.col("material").alias("_known")).distinct())
     return resolved.join(known, resolved["resolved"] == known["_known"], "left_semi").select(
         "text",
         "pos",
@@ -73,16 +72,31 @@ def recognize_materials(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame
     )
 
 
-def parse_compositions(texts: DataFrame, aliases: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per distinct text: ordered recognised components and the alias flag.
+def _record_fragments(records: DataFrame, text_col: str) -> DataFrame:
+    """Every record with one row per fragment of its text; a record without text keeps one row."""
+    text = F.col(text_col)
+    pieces = F.when(text != "", F.split(text, FRAGMENT_SEPARATORS, -1))
+    return records.select("*", F.posexplode_outer(pieces).alias("pos", "fragment")).withColumn(
+        "pct", fragment_percent(F.col("fragment"))
+    )
+
+
+def parse_records(records: DataFrame, text_col: str, aliases: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Adds the parse of ``text_col`` to each record (records must be distinct rows).
 
     ``components`` is ``array<struct<pos, material, pct>>`` in fragment order,
     repeated materials kept apart; ``alias_flag`` is true when any fragment hit
-    the alias table, recognised or not. An empty text has no components and a
-    false flag.
+    the alias table, recognised or not. A null or empty text has no components
+    and a false flag.
+
+    The fragments are regrouped on all record columns. When the records are
+    already partitioned by one of them (as the per-article records are, by
+    article_id), the explode, the broadcast dictionary joins and the regrouping
+    run without any shuffle.
     """
+    keys = records.columns
     fragments = _mark_recognized(
-        resolve_aliases(normalize_material_names(tokenize_compositions(texts)), aliases), vocabulary
+        resolve_aliases(normalize_material_names(_record_fragments(records, text_col)), aliases), vocabulary
     )
     component = F.when(
         F.col("recognized"),
@@ -92,21 +106,12 @@ def parse_compositions(texts: DataFrame, aliases: DataFrame, vocabulary: DataFra
             F.coalesce(F.col("pct"), F.lit(100).cast("bigint")).alias("pct"),
         ),
     )
-    per_text = fragments.groupBy("text").agg(
-        F.array_sort(F.collect_list(component)).alias("_components"),
-        F.bool_or("alias_hit").alias("_flag"),
-    )
-    return texts.select("text").join(per_text, "text", "left").select(
-        "text",
-        F.coalesce(F.col("_components"), F.array().cast(COMPONENT_TYPE)).alias("components"),
-        F.coalesce(F.col("_flag"), F.lit(False)).alias("alias_flag"),
+    return fragments.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(component)).alias("components"),
+        F.coalesce(F.bool_or("alias_hit"), F.lit(False)).alias("alias_flag"),
     )
 
 
-def attach_components(materials: DataFrame, parsed: DataFrame, col: str = "composition_text") -> DataFrame:
-    """Adds ``components`` and ``alias_flag`` of each record's text; no text gives [] and false."""
-    p = parsed.select(F.col("text").alias("_text"), "components", "alias_flag")
-    joined = materials.join(p, materials[col] == p["_text"], "left").drop("_text")
-    return joined.withColumn(
-        "components", F.coalesce(F.col("components"), F.array().cast(COMPONENT_TYPE))
-    ).withColumn("alias_flag", F.coalesce(F.col("alias_flag"), F.lit(False)))
+def parse_compositions(texts: DataFrame, aliases: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per distinct text: ordered recognised components and the alias flag."""
+    return parse_records(texts.select("text"), "text", aliases, vocabulary)

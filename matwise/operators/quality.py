@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matwise.config import DEFAULT_SETTINGS, DeclarationSettings
-from matwise.functions.joins import sized_broadcast
+from matwise.functions.joins import lookup
 from matwise.functions.text import unicode_whitespace_class
 from matwise.functions.weights import line_units, units_to_kg
 from matwise.operators.sales import period_sales_rows, sum_sales
@@ -213,12 +213,12 @@ def supplier_name_conflicts(articles: DataFrame) -> DataFrame:
 
 def dictionary_consistency(names: DataFrame, aliases: DataFrame) -> DataFrame:
     """Aliases pointing outside the vocabulary, mapping to themselves, or shadowing a material."""
-    vocab = sized_broadcast(names.select(F.col("material").alias("_m")).distinct())
+    vocab = lookup(names.select(F.col("material").alias("_m")).distinct())
     a = aliases.select("alias", F.col("material").alias("target"))
     with_target = a.join(vocab, a["target"] == vocab["_m"], "left").withColumn(
         "not_in_vocabulary", F.col("_m").isNull()
     ).drop("_m")
-    vocab2 = sized_broadcast(names.select(F.col("material").alias("_a")).distinct())
+    vocab2 = lookup(names.select(F.col("material").alias("_a")).distinct())
     checked = with_target.join(vocab2, with_target["alias"] == vocab2["_a"], "left").withColumn(
         "shadows_material", F.col("_a").isNotNull() & (F.col("alias") != F.col("target"))
     ).drop("_a")
@@ -241,7 +241,7 @@ def declaration_scope_coverage(articles: DataFrame, categories: DataFrame, suppl
             .distinct()
             .withColumn("_key", loose(F.col("_value")))
         )
-        hits = values.join(sized_broadcast(e), "_key")
+        hits = values.join(lookup(e), "_key")
         exact = F.col("_value") == F.col("name")
         per_id = hits.groupBy("name", "article_id").agg(F.max(exact.cast("int")).alias("_exact"))
         counts = per_id.groupBy("name").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matwise.config import DEFAULT_SETTINGS, DeclarationSettings
-from matwise.functions.joins import sized_broadcast
+from matwise.functions.joins import lookup
 from matwise.functions.weights import (
     component_units,
     line_units,
@@ -206,8 +206,8 @@ def material_share_report(components: DataFrame, settings: DeclarationSettings =
 
 def filter_scope(df: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
     """Rows whose mcc_3_name and preferred_supplier_name are both listed, compared exactly."""
-    cats = sized_broadcast(categories.select(F.col("mcc_3_name").alias("_cat")))
-    sups = sized_broadcast(suppliers.select(F.col("supplier_name").alias("_sup")))
+    cats = lookup(categories.select(F.col("mcc_3_name").alias("_cat")))
+    sups = lookup(suppliers.select(F.col("supplier_name").alias("_sup")))
     return df.join(cats, df["mcc_3_name"] == cats["_cat"], "left_semi").join(
         sups, df["preferred_supplier_name"] == sups["_sup"], "left_semi"
     )

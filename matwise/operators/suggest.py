@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matwise.functions.joins import sized_broadcast
+from matwise.functions.joins import lookup
 
 MAX_DISTANCE = 2
 MIN_NAME_LENGTH = 4
@@ -61,7 +61,7 @@ def fuzzy_suggestions(unrecognized_names: DataFrame, vocabulary: DataFrame, alia
         (F.length("name") >= MIN_NAME_LENGTH) & (F.length("name") <= max_len + MAX_DISTANCE)
     ).distinct()
     name_vars = names.select("name", F.explode(deletion_variants(F.col("name"))).alias("v"))
-    cand_vars = sized_broadcast(cands.select("candidate", "target", F.explode(deletion_variants(F.col("candidate"))).alias("v")))
+    cand_vars = lookup(cands.select("candidate", "target", F.explode(deletion_variants(F.col("candidate"))).alias("v")))
     pairs = name_vars.join(cand_vars, "v").select("name", "candidate", "target").distinct()
     scored = pairs.withColumn("distance", F.levenshtein("name", "candidate", MAX_DISTANCE)).where(F.col("distance") >= 0)
     best = Window.partitionBy("name")

@@ -92,7 +92,9 @@ class DeclarationPipeline:
 
     @cached_property
     def article_materials_parsed(self) -> DataFrame:
-        return composition.attach_components(self.article_materials, self.parsed)
+        return composition.parse_records(
+            self.article_materials, "composition_text", self.inputs.material_aliases, self.inputs.material_names
+        )
 
     # -- sales ----------------------------------------------------------------
 
