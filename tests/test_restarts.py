@@ -105,3 +105,19 @@ def test_ingest_rerun_replaces(spark, tmp_path):
     ingest.ingest_daily_sales(spark, src, target)
     table = ingest.ingest_daily_sales(spark, src, target)
     assert same(table, read_table(spark, data_dir("odd"), "daily_sales"))
+
+
+def test_material_stream_restarts_and_adds_up_to_country_totals(spark, tmp_path):
+    root = data_dir("sf0.001")
+    sales = read_table(spark, root, "daily_sales")
+    landing, out = str(tmp_path / "feed"), str(tmp_path / "material")
+    land_loads(sales.where(F.col("loaded_at") < F.lit(dt.datetime(2025, 8, 1))), landing)
+    streams.start_material_weight(spark, root, landing, out).awaitTermination()
+    land_loads(sales, landing)
+    streams.start_material_weight(spark, root, landing, out).awaitTermination()
+    streams.start_material_weight(spark, root, landing, out).awaitTermination()
+    daily = streams.read_material_weight(spark, out)
+    summed = {(r[0], r[1]): r[2] for r in daily.groupBy("country_code", "Material").agg(F.sum("kg")).collect()}
+    period = {(r[0], r[1]): r[2] for r in jobs.country_material_weight(spark, root).collect()}
+    assert summed.keys() == period.keys()
+    assert all(abs(summed[k] - period[k]) < 1e-6 for k in period)
