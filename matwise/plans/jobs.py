@@ -442,6 +442,15 @@ def article_weight_imputation(spark: SparkSession, root: str, settings: Declarat
     return learn.impute_weights(read_table(spark, root, "articles"), settings.weight_cap_grams)
 
 
+def composition_text_classifier(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Materials and percents read leniently from composition texts the exact parser rejects."""
+    from matwise.operators import lenient
+
+    p = DeclarationPipeline.load(spark, root, settings)
+    rejected = p.parsed.where((F.size("components") == 0) & (F.col("text") != "")).select("text")
+    return lenient.read_leniently(rejected, p.inputs.material_names, p.inputs.material_aliases)
+
+
 # -- approximate views -------------------------------------------------------------
 
 
