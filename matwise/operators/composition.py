@@ -81,7 +81,14 @@ def _record_fragments(records: DataFrame, text_col: str) -> DataFrame:
     )
 
 
-def parse_records(records: DataFrame, text_col: str, aliases: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def parse_records(
+    records: DataFrame,
+    text_col: str,
+    aliases: DataFrame,
+    vocabulary: DataFrame,
+    components_col: str = "components",
+    flag_col: str = "alias_flag",
+) -> DataFrame:
     """Adds the parse of ``text_col`` to each record (records must be distinct rows).
 
     ``components`` is ``array<struct<pos, material, pct>>`` in fragment order,
@@ -107,8 +114,8 @@ def parse_records(records: DataFrame, text_col: str, aliases: DataFrame, vocabul
         ),
     )
     return fragments.groupBy(*keys).agg(
-        F.array_sort(F.collect_list(component)).alias("components"),
-        F.coalesce(F.bool_or("alias_hit"), F.lit(False)).alias("alias_flag"),
+        F.array_sort(F.collect_list(component)).alias(components_col),
+        F.coalesce(F.bool_or("alias_hit"), F.lit(False)).alias(flag_col),
     )
 
 

@@ -368,16 +368,9 @@ def article_material_dimension(spark: SparkSession, root: str, settings: Declara
 def fallback_composition_declaration(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Private-label kilograms by material, falling back to main or other material texts."""
     p = DeclarationPipeline.load(spark, root, settings)
-    m = p.article_materials
-    texts = (
-        m.select(F.col("composition_text").alias("text"))
-        .unionByName(m.select(F.col("main_material_text").alias("text")))
-        .unionByName(m.select(F.try_element_at(F.col("other_material_field"), F.lit(1)).alias("text")).where(F.size("other_material_field") > 0))
-        .where(F.col("text").isNotNull())
-        .distinct()
+    chosen = analysis.choose_fallback_components(
+        p.article_materials_parsed, p.inputs.material_aliases, p.inputs.material_names
     )
-    parsed_any = composition.parse_compositions(texts, p.inputs.material_aliases, p.inputs.material_names)
-    chosen = analysis.choose_fallback_components(m, parsed_any)
     rows = reports.filter_business_model(
         sales.combine_article_sales(p.enriched, chosen, p.weights), settings.business_model
     ).where(F.col("fallback").isNotNull())
@@ -478,19 +471,19 @@ def ingest_daily_sales(spark: SparkSession, root: str, settings: DeclarationSett
     """Load the sales feed into a date-partitioned table; returns the written table."""
     from matwise.sources import ingest
     from matwise.sources.tables import table_path
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
 
-    return ingest.ingest_daily_sales(spark, table_path(root, "daily_sales"), job_dir(spark, "tables", "daily_sales"))
+    return ingest.ingest_daily_sales(spark, table_path(root, "daily_sales"), job_dir(spark, catalog_key(root), "tables", "daily_sales"))
 
 
 def ingest_article_properties(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Load the property export into a table; returns the written table."""
     from matwise.sources import ingest
     from matwise.sources.tables import table_path
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
 
     return ingest.ingest_article_properties(
-        spark, table_path(root, "article_properties"), job_dir(spark, "tables", "article_properties")
+        spark, table_path(root, "article_properties"), job_dir(spark, catalog_key(root), "tables", "article_properties")
     )
 
 
@@ -498,79 +491,79 @@ def ingest_articles(spark: SparkSession, root: str, settings: DeclarationSetting
     """Load the article master into a table, with a side table of repeated ids; returns the table."""
     from matwise.sources import ingest
     from matwise.sources.tables import table_path
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
 
     return ingest.ingest_articles(
         spark,
         table_path(root, "articles"),
-        job_dir(spark, "tables", "articles"),
-        job_dir(spark, "tables", "articles_repeated_ids"),
+        job_dir(spark, catalog_key(root), "tables", "articles"),
+        job_dir(spark, catalog_key(root), "tables", "articles_repeated_ids"),
     )
 
 
 def annual_declaration_run(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write Reports A, B and C with totals for the period; returns the summary."""
     from matwise.plans import runs
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
 
-    return runs.annual_declaration_run(spark, root, job_dir(spark, "declaration"), settings)
+    return runs.annual_declaration_run(spark, root, job_dir(spark, catalog_key(root), "declaration"), settings)
 
 
 def declaration_export_by_country(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write Report B as one folder per country; returns the manifest."""
     from matwise.plans import runs
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
 
-    return runs.declaration_export_by_country(spark, root, job_dir(spark, "export"), settings)
+    return runs.declaration_export_by_country(spark, root, job_dir(spark, catalog_key(root), "export"), settings)
 
 
 def incremental_sales_merge(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Merge every pending daily load into the maintained period totals; returns the table."""
     from matwise.plans import incremental
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
 
     return incremental.incremental_sales_merge(
-        spark, read_table(spark, root, "daily_sales"), job_dir(spark, "incremental_sales"), settings
+        spark, read_table(spark, root, "daily_sales"), job_dir(spark, catalog_key(root), "incremental_sales", settings.period_tag), settings
     )
 
 
 def _landed_feed(spark: SparkSession, root: str) -> str:
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
     from matwise.streaming.feed import land_loads
 
-    landing = job_dir(spark, "feed")
+    landing = job_dir(spark, catalog_key(root), "feed")
     land_loads(read_table(spark, root, "daily_sales"), landing)
     return landing
 
 
 def streaming_sales_totals(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily totals per country maintained from the feed stream, processed to the end."""
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
     from matwise.streaming import jobs as streams
 
     landing = _landed_feed(spark, root)
-    out = job_dir(spark, "streaming_sales_totals")
+    out = job_dir(spark, catalog_key(root), "streaming_sales_totals")
     streams.start_sales_totals(spark, landing, out).awaitTermination()
     return streams.read_sales_totals(spark, out)
 
 
 def streaming_material_weight(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily kilograms per material maintained from the feed stream, processed to the end."""
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
     from matwise.streaming import jobs as streams
 
     landing = _landed_feed(spark, root)
-    out = job_dir(spark, "streaming_material_weight")
+    out = job_dir(spark, catalog_key(root), "streaming_material_weight", settings.period_tag)
     streams.start_material_weight(spark, root, landing, out, settings).awaitTermination()
     return streams.read_material_weight(spark, out)
 
 
 def restartable_declaration_stream(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Report B maintained from the feed stream, processed to the end."""
-    from matwise.sources.workspace import job_dir
+    from matwise.sources.workspace import catalog_key, job_dir
     from matwise.streaming import jobs as streams
 
     landing = _landed_feed(spark, root)
-    out = job_dir(spark, "declaration_stream")
+    out = job_dir(spark, catalog_key(root), "declaration_stream", settings.period_tag)
     streams.start_declaration_stream(spark, root, landing, out, settings).awaitTermination()
     return streams.read_declaration(spark, out)

@@ -87,49 +87,59 @@ collapsed AS (
   FROM mains m LEFT JOIN other_lists o USING (article_id)
 )"""
 
-PARSE_CTES = f"""
-texts AS (SELECT DISTINCT composition_text AS text FROM collapsed WHERE composition_text IS NOT NULL),
-frag_lists AS (SELECT text, string_split_regex(text, '[,/]') AS parts FROM texts WHERE text <> ''),
-tokens AS (
-  SELECT text, unnest(generate_series(0, len(parts) - 1))::INTEGER AS pos, unnest(parts) AS fragment FROM frag_lists
+FOLD_CTES = f"""
+fold(c, a) AS (VALUES {ASCII_FOLD_VALUES})"""
+
+
+def parse_ctes(p: str, texts_sql: str) -> str:
+    """CTEs parsing the distinct texts of ``texts_sql`` (column ``text``); names prefixed by ``p``."""
+    return f"""
+{p}texts AS ({texts_sql}),
+{p}frag_lists AS (SELECT text, string_split_regex(text, '[,/]') AS parts FROM {p}texts WHERE text <> ''),
+{p}tokens AS (
+  SELECT text, unnest(generate_series(0, len(parts) - 1))::INTEGER AS pos, unnest(parts) AS fragment FROM {p}frag_lists
 ),
-tokens2 AS (
+{p}tokens2 AS (
   SELECT text, pos, fragment, TRY_CAST(regexp_extract(fragment, '([0-9]+)%', 1) AS BIGINT) AS pct,
          lower(trim(regexp_replace(fragment, '[0-9%]+|{WHITESPACE}+', ' ', 'g'), ' ')) AS pre
-  FROM tokens
+  FROM {p}tokens
 ),
-fold(c, a) AS (VALUES {ASCII_FOLD_VALUES}),
-to_fold AS (
-  SELECT pre, regexp_extract_all(pre, '(?s).') AS chs FROM (SELECT DISTINCT pre FROM tokens2)
+{p}to_fold AS (
+  SELECT pre, regexp_extract_all(pre, '(?s).') AS chs FROM (SELECT DISTINCT pre FROM {p}tokens2)
   WHERE regexp_matches(pre, '[^\\x{{1}}-\\x{{7F}}]')
 ),
-fold_chars AS (SELECT pre, unnest(generate_series(1, len(chs))) AS i, unnest(chs) AS ch FROM to_fold),
-folded AS (
+{p}fold_chars AS (SELECT pre, unnest(generate_series(1, len(chs))) AS i, unnest(chs) AS ch FROM {p}to_fold),
+{p}folded AS (
   SELECT f.pre, string_agg(CASE WHEN ord(f.ch) < 128 THEN f.ch ELSE coalesce(fold.a, '') END, '' ORDER BY f.i) AS name
-  FROM fold_chars f LEFT JOIN fold ON f.ch = fold.c GROUP BY f.pre
+  FROM {p}fold_chars f LEFT JOIN fold ON f.ch = fold.c GROUP BY f.pre
 ),
-names AS (
-  SELECT t.text, t.pos, t.fragment, t.pct, coalesce(folded.name, t.pre) AS name
-  FROM tokens2 t LEFT JOIN folded USING (pre)
+{p}names AS (
+  SELECT t.text, t.pos, t.fragment, t.pct, coalesce(fd.name, t.pre) AS name
+  FROM {p}tokens2 t LEFT JOIN {p}folded fd USING (pre)
 ),
-resolved AS (
+{p}resolved AS (
   SELECT n.text, n.pos, n.fragment, n.pct, n.name, coalesce(a.material, n.name) AS resolved,
          a.alias IS NOT NULL AS alias_hit
-  FROM names n LEFT JOIN material_aliases a ON n.name = a.alias
+  FROM {p}names n LEFT JOIN material_aliases a ON n.name = a.alias
 ),
-marked AS (SELECT *, resolved IN (SELECT material FROM material_names) AS recognized FROM resolved),
-per_text AS (
+{p}marked AS (SELECT *, resolved IN (SELECT material FROM material_names) AS recognized FROM {p}resolved),
+{p}per_text AS (
   SELECT text,
          list({{'pos': pos, 'material': resolved, 'pct': coalesce(pct, 100)}} ORDER BY pos) FILTER (WHERE recognized) AS components,
          bool_or(alias_hit) AS alias_flag
-  FROM marked GROUP BY text
+  FROM {p}marked GROUP BY text
 ),
-parsed AS (
+{p}parsed AS (
   SELECT t.text,
-         coalesce(p.components, []::STRUCT(pos INTEGER, material VARCHAR, pct BIGINT)[]) AS components,
-         coalesce(p.alias_flag, false) AS alias_flag
-  FROM texts t LEFT JOIN per_text p USING (text)
-),
+         coalesce(pt.components, []::STRUCT(pos INTEGER, material VARCHAR, pct BIGINT)[]) AS components,
+         coalesce(pt.alias_flag, false) AS alias_flag
+  FROM {p}texts t LEFT JOIN {p}per_text pt USING (text)
+)"""
+
+
+PARSE_CTES = FOLD_CTES + "," + parse_ctes(
+    "", "SELECT DISTINCT composition_text AS text FROM collapsed WHERE composition_text IS NOT NULL"
+) + """,
 materials_parsed AS (
   SELECT c.article_id, c.composition_text, c.main_material_text, c.list_other_material AS other_material_field,
          coalesce(p.components, []::STRUCT(pos INTEGER, material VARCHAR, pct BIGINT)[]) AS components,
@@ -579,3 +589,32 @@ QUERIES["fuzzy_fragment_suggestions"] = _q(
       WHERE distance <= 2)
     WHERE distance = best"""
 )
+
+QUERIES["fallback_composition_declaration"] = _q(
+    ","
+    + parse_ctes(
+        "any_",
+        """SELECT DISTINCT text FROM (
+             SELECT main_material_text AS text FROM collapsed
+             UNION ALL SELECT list_other_material[1] FROM collapsed) WHERE text IS NOT NULL""",
+    )
+    + f""",
+fb AS (
+  SELECT m.article_id,
+         CASE WHEN len(m.components) > 0 THEN 'Y02' WHEN len(q.components) > 0 THEN 'QBC'
+              WHEN len(o.components) > 0 THEN 'other' END AS source,
+         CASE WHEN len(m.components) > 0 THEN m.components WHEN len(q.components) > 0 THEN q.components
+              WHEN len(o.components) > 0 THEN o.components END AS fallback
+  FROM materials_parsed m
+  LEFT JOIN any_parsed q ON m.main_material_text = q.text
+  LEFT JOIN any_parsed o ON m.other_material_field[1] = o.text
+)
+SELECT article_id, country_code, source, Material, {units_to_kg('sum(u)')} AS kg FROM (
+  SELECT e.article_id, e.country_code, fb.source, c.material AS Material,
+         c.pct::HUGEINT * w.article_gross_weight_num::HUGEINT * e.net_despatch_qty::HUGEINT AS u
+  FROM enriched e JOIN fb ON e.article_id = fb.article_id
+  LEFT JOIN weights w ON e.article_id = w.article_id,
+  unnest(fb.fallback) AS t(c)
+  WHERE fb.source IS NOT NULL AND e.business_model_desc = 'Private label')
+GROUP BY ALL"""
+)

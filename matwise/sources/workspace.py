@@ -7,6 +7,8 @@ local session without that setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -28,3 +30,9 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for one job's written tables inside the shared work folder."""
     return "/".join([shared_dir(spark), "matwise", *parts])
+
+
+def catalog_key(root: str) -> str:
+    """A folder name identifying a catalog, so jobs over different catalogs never share state."""
+    base = re.sub(r"[^A-Za-z0-9._-]+", "_", root.rstrip("/").rsplit("/", 1)[-1]) or "catalog"
+    return f"{base}-{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
