@@ -104,14 +104,6 @@ def alias_usage_count(spark: SparkSession, root: str, settings: DeclarationSetti
     return reports.alias_usage_count(DeclarationPipeline.load(spark, root, settings).combined)
 
 
-def _fragments_with_articles(p: DeclarationPipeline) -> DataFrame:
-    """Normalised, resolved fragments joined back to the articles carrying their text."""
-    arts = p.article_materials.select("article_id", F.col("composition_text").alias("text")).where(
-        F.col("text").isNotNull()
-    )
-    return p.resolved.join(arts, "text")
-
-
 def unrecognized_fragment_frequency(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Fragment names no dictionary entry recognises, by articles and fragments."""
     p = DeclarationPipeline.load(spark, root, settings)

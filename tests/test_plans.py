@@ -5,7 +5,9 @@ from matwise.plans import jobs
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The executed plan; after adaptive execution only its final plan."""
+    text = df._jdf.queryExecution().executedPlan().toString()
+    return text.split("== Initial Plan ==")[0]
 
 
 def test_reports_run_without_python_or_cartesian_products(spark):
@@ -19,9 +21,29 @@ def test_reports_run_without_python_or_cartesian_products(spark):
 
 
 def test_sales_scan_prunes_and_pushes_filters(spark):
-    df = jobs.period_country_sales(spark, data_dir("sf0.001"))
-    plan = _plan(df)
-    assert "PushedFilters: [IsNotNull(date_date), GreaterThanOrEqual(date_date" in plan or "date_date" in plan
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = _plan(jobs.period_country_sales(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
-    assert "fascia_code" not in scan and "loaded_at" not in scan
-    assert "In(country_code" in scan or "country_code" in scan
+    assert "GreaterThanOrEqual(date_date,2025-01-01)" in scan and "LessThanOrEqual(date_date,2025-12-31)" in scan
+    read_schema = scan.split("ReadSchema:")[1]
+    assert "fascia_code" not in read_schema and "loaded_at" not in read_schema
+
+
+def test_property_export_is_scanned_once_per_report(spark):
+    df = jobs.material_declaration_report(spark, data_dir("sf0.001"))
+    df.collect()
+    scans = [l for l in _plan(df).splitlines() if "FileScan parquet" in l and "property_text" in l]
+    assert len(scans) == 1
+
+
+def test_composition_parse_adds_no_shuffle(spark):
+    from matwise.plans.pipeline import DeclarationPipeline
+
+    p = DeclarationPipeline.load(spark, data_dir("sf0.001"))
+    plan = _plan(p.article_materials_parsed)
+    # Only the pivot (article, label) and the per-article record shuffle on article_id.
+    assert plan.count("Exchange hashpartitioning(article_id") == 2
+    assert "Exchange hashpartitioning(text" not in plan and "Exchange hashpartitioning(composition_text" not in plan
