@@ -77,6 +77,21 @@ def unmatched_listing(combined: DataFrame) -> DataFrame:
     )
 
 
+MATCHED_VIEW = "matched_articles_view"
+UNMATCHED_VIEW = "non_matched_articles_view"
+
+
+def publish_views(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """Register the matched and unmatched rows as session views and read the matched one back.
+
+    Views hold plans, not data: other notebooks or SQL users of the same session
+    can query both sets by name.
+    """
+    matched.createOrReplaceTempView(MATCHED_VIEW)
+    unmatched.createOrReplaceTempView(UNMATCHED_VIEW)
+    return matched.sparkSession.table(MATCHED_VIEW)
+
+
 def filter_business_model(df: DataFrame, model: str | None = DEFAULT_SETTINGS.business_model) -> DataFrame:
     """Rows whose business model equals ``model`` exactly; ``None`` keeps all."""
     return df if model is None else df.where(F.col("business_model_desc") == model)

@@ -87,13 +87,19 @@ def article_weights(articles: DataFrame, settings: DeclarationSettings = DEFAULT
     )
 
 
-def combine_article_sales(enriched: DataFrame, materials: DataFrame, weights: DataFrame) -> DataFrame:
-    """Enriched sales with each article's material record and weights, all left joins on article_id.
+def attach_materials(sales: DataFrame, materials: DataFrame) -> DataFrame:
+    """Adds each article's material record (one row per article); unknown articles keep nulls."""
+    return sales.join(materials, "article_id", "left")
 
-    ``materials`` holds one row per article; ``weights`` one row per distinct
-    (supplier id, weight) of an article, which may multiply rows again.
-    """
-    return enriched.join(materials, "article_id", "left").join(weights, "article_id", "left")
+
+def attach_weights(sales: DataFrame, weights: DataFrame) -> DataFrame:
+    """Adds supplier id and both weights; an article with several distinct weight rows multiplies rows."""
+    return sales.join(weights, "article_id", "left")
+
+
+def combine_article_sales(enriched: DataFrame, materials: DataFrame, weights: DataFrame) -> DataFrame:
+    """Enriched sales with each article's material record and weights, all left joins on article_id."""
+    return attach_weights(attach_materials(enriched, materials), weights)
 
 
 def sales_listing(enriched: DataFrame) -> DataFrame:

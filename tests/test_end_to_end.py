@@ -114,3 +114,10 @@ def test_null_category_groups_and_non_positive_totals(spark):
     assert p.report_a.count() == 0
     groups = {(r["mcc_1_name"], r["bss_2_name"]) for r in p.group_rows.collect()}
     assert groups == {("A", "B"), ("C", "D")}
+
+
+def test_published_views(spark, pipeline):
+    matched = reports.publish_views(pipeline.matched, pipeline.unmatched)
+    assert matched.count() == 5
+    assert spark.table(reports.UNMATCHED_VIEW).count() == 3
+    assert spark.sql(f"SELECT count(*) FROM {reports.MATCHED_VIEW} WHERE alias_flag").first()[0] == 3
