@@ -27,7 +27,8 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m matwise", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=job_names())
     parser.add_argument("catalog", help="folder holding <table>.parquet inputs")
-    parser.add_argument("output", help="folder the result is written to (replaced)")
+    parser.add_argument("output", help="folder the result is written to; must not exist unless --replace")
+    parser.add_argument("--replace", action="store_true", help="replace the output folder if it exists")
     parser.add_argument("--period", nargs=2, metavar=("START", "END"), type=dt.date.fromisoformat)
     parser.add_argument("--countries", nargs="+")
     parser.add_argument("--business-model", help="exact business model of the material reports; 'all' keeps all")
@@ -50,7 +51,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"matwise {args.job}").getOrCreate()
     result = getattr(jobs, args.job)(spark, args.catalog, settings)
-    result.write.mode("overwrite").parquet(args.output)
+    result.write.mode("overwrite" if args.replace else "errorifexists").parquet(args.output)
 
 
 if __name__ == "__main__":
