@@ -34,9 +34,22 @@ def library_encoder(definition: str) -> WordwiseEncoder:
     tokenizer.no_padding()
 
     def encode_words(words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    return WordwiseEncoder(encode_words)
+        # Words of letters are encoded as lines of text: an encoding by itself costs more than a word's merges.
+        plain = [w for w in words if w[0:1] == " " and w[1:].isalpha()]
+        found: dict[str, bytes] = {}
+        lines = [plain[at : at + 200] for at in range(0, len(plain), 200)]
+        for line, e in zip(lines, tokenizer.encode_batch(["".join(line) for line in lines], add_special_tokens=False)):
+            starts = np.flatnonzero(np.diff(np.array(e.word_ids, np.int64), prepend=-1)).tolist()
+            if len(starts) == len(line):
+                ids = array("I", e.ids).tobytes()
+                found.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(line, starts, [*starts[1:], len(ids) // 4]))
+        rest = [w for w in words if w not in found]
+        for w, e in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            found[w] = array("I", e.ids).tobytes()
+        return [found[w] for w in words]
+
+    folds = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A\nB") == "a b"
+    return WordwiseEncoder(encode_words, folds)
 
 
 def text_ids(encoder: WordwiseEncoder, texts: pa.Array, end: int) -> Iterator[np.ndarray]:

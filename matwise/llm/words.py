@@ -16,9 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts of one slice together hold about this many bytes (a longer text is a slice of its own).
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: Distinct words a worker remembers before the ones not seen lately go.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 #: Marks that are never merged with a letter before them.
 _MARKS = ".,;:!?"
 
@@ -58,8 +58,10 @@ class WordwiseEncoder:
     little-endian unsigned 32-bit ids.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]]):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], folds: bool = False):
+        """``folds`` tells that case and the kind of white space make no difference to the ids."""
         self._encode_words = encode_words
+        self._folds = folds
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -78,17 +80,16 @@ class WordwiseEncoder:
             part = order[at : at + 10_000]
             known.update(zip(part, self._encode_words(part)))
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
-        stems = [s if (s := w.rstrip(_MARKS))[-1:].isalpha() else w for w in words]
-        tails = [w[len(s) :] for w, s in zip(words, stems)]
-        self._learn({*stems, *tails})
-        known = self._known
-        return [known[s] + known[t] if t else known[s] for s, t in zip(stems, tails)]
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        self._learn(set(pieces))
+        return list(map(self._known.__getitem__, pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and each text's bounds in it (one more than texts)."""
         if not len(texts):
             return np.empty(0, np.uint32), np.zeros(1, np.int64)
+        if self._folds:
+            texts = pc.ascii_lower(pc.replace_substring(texts, "\n", " "))
         if pc.any(pc.match_substring_regex(texts, _SPACE_RUN)).as_py():
             pieces = pa.array([_CUT.split(t) for t in texts.to_pylist()], pa.list_(pa.string()))
         else:
@@ -97,13 +98,22 @@ class WordwiseEncoder:
         coded = pieces.values.slice(bounds[0], bounds[-1] - bounds[0]).dictionary_encode()
         bounds -= bounds[0]
         codes = coded.indices.to_numpy().astype(np.int64)
-        words = coded.dictionary.to_pylist()
         # The first piece of a text has no space before it.
         first, which = np.unique(codes[bounds[:-1]], return_inverse=True)
-        codes[bounds[:-1]] = len(words) + which
-        found = self._ids_of([" " + w for w in words] + [words[i] for i in first])
+        codes[bounds[:-1]] = len(coded.dictionary) + which
+        words = pa.concat_arrays([pc.binary_join_element_wise(" ", coded.dictionary, ""), coded.dictionary.take(pa.array(first))])
+        stems = pc.utf8_rtrim(words, characters=_MARKS)
+        stems = pc.if_else(pc.match_substring_regex(stems, r"\p{L}$"), stems, words)
+        marked = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
+        tails = pc.if_else(marked, pc.replace_substring_regex(words, f"(?s)^.*[^{_MARKS}]", ""), "")
+        pieces = pa.concat_arrays([stems, tails]).dictionary_encode()
+        found = self._ids_of(pieces.dictionary.to_pylist())
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(lengths) - lengths
-        ids = gather(np.frombuffer(b"".join(found), "<u4"), starts[codes], lengths[codes])
+        # Each word is its stem's run of ids, then its tail's.
+        both = pieces.indices.to_numpy().reshape(2, -1).T
+        word_ids = gather(np.frombuffer(b"".join(found), "<u4"), starts[both].ravel(), lengths[both].ravel())
+        lengths = lengths[both].sum(axis=1)
+        ids = gather(word_ids, (np.cumsum(lengths) - lengths)[codes], lengths[codes])
         ends = np.concatenate([[0], np.cumsum(lengths[codes])])
         return ids, ends[bounds]
