@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matwise.llm import byte_pairs, language, near_copies, packing, privacy, quality, token_files, toxicity
+from matwise.llm import byte_pairs, language, near_copies, nearest, packing, privacy, quality, token_files, toxicity
 from matwise.llm.storage import new_folder, read_texts, share, written
 from matwise.llm.vocabulary import library_encoder, read_definition, text_ids
 from matwise.sources.tables import table_path
@@ -135,3 +135,12 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
         "row.doc_id", *[count(kind) for kind in privacy.KINDS],
         F.sha2(privacy.written_spans(base), 256).alias("base_sha256"), privacy.written_spans(F.col("spans")).alias("spans"),
     )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches, by inner product of whole-number vectors, for every twentieth vector."""
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    table = spark.read.parquet(table_path(root, "embeddings"))
+    valid = table.where(F.forall("embedding", lambda x: F.coalesce(finite(x), F.lit(False))))
+    vectors = valid.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return nearest.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
