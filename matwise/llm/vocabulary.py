@@ -32,11 +32,15 @@ def library_encoder(definition: str) -> WordwiseEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    folds = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A\nB") == "a b"
+    merge = tokenizer.model.tokenize
 
     def encode_words(words: list[str]) -> list[bytes]:
         # Words of letters are encoded as lines of text: an encoding by itself costs more than a word's merges.
-        plain = [w for w in words if w[0:1] == " " and w[1:].isalpha()]
         found: dict[str, bytes] = {}
+        if folds:  # words of a to z in lower case are what the merges start from
+            found.update((w, array("I", [t.id for t in merge(w.strip(" "))]).tobytes()) for w in words if w.isascii() and w.strip(" ").isalpha() and w.islower())
+        plain = [w for w in words if w not in found and w[0:1] == " " and w[1:].isalpha()]
         lines = [plain[at : at + 200] for at in range(0, len(plain), 200)]
         for line, e in zip(lines, tokenizer.encode_batch(["".join(line) for line in lines], add_special_tokens=False)):
             starts = np.flatnonzero(np.diff(np.array(e.word_ids, np.int64), prepend=-1)).tolist()
@@ -48,7 +52,6 @@ def library_encoder(definition: str) -> WordwiseEncoder:
             found[w] = array("I", e.ids).tobytes()
         return [found[w] for w in words]
 
-    folds = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A\nB") == "a b"
     return WordwiseEncoder(encode_words, folds)
 
 
