@@ -84,11 +84,14 @@ def disclosing_terms(docs: DataFrame) -> DataFrame:
     beside = mention.select("doc_id", F.xxhash64("s.value").alias("entity"), near.alias("near")).select(
         "doc_id", "entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term")
     )
-    # Contexts first: copies of a document fall together before anything is counted.
-    contexts = beside.groupBy("term", "entity", "context").agg(F.count("*").alias("n"))
-    pairs = contexts.groupBy("term", "entity").agg(F.count("*").alias("contexts"), F.sum("n").alias("together"))
-    strongest = pairs.where(F.col("contexts") >= LEAST_CONTEXTS).groupBy("term").agg(F.max("together").alias("together"))
-    candidates = written(strongest, "terms")
+    beside = written(beside, "contexts")
+    # Copies of a document fall together where contexts are counted, and count in full where documents are.
+    contexts = beside.select("term", "entity", "context").distinct().groupBy("term", "entity").count().where(F.col("count") >= LEAST_CONTEXTS)
+    together = beside.select("term", "entity", "doc_id").distinct().groupBy("term", "entity").agg(F.count("*").alias("together"))
+    strongest = together.join(contexts, ["term", "entity"]).groupBy("term").agg(F.max("together").alias("together"))
+    # A term has at least as many documents as it has beside any entity: most common words end here.
+    least = beside.select("term", "doc_id").distinct().groupBy("term").agg(F.count("*").alias("least"))
+    candidates = written(strongest.join(least, "term").where(F.col("together") >= DISCLOSURE * F.col("least")).drop("least"), "terms")
 
     held = spark_docs.select("doc_id", F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
     held = written(held.join(candidates.select("term"), "term"), "term-documents")
