@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from matwise.llm import byte_pairs, language, near_copies, nearest, packing, privacy, quality, token_files, toxicity
 from matwise.llm.storage import new_folder, read_texts, share, written
@@ -38,7 +39,7 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("bigint")
+@F.arrow_udf(LongType())
 def _ids_crc32(ids: pa.Array) -> pa.Array:
     return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in ids], pa.int64())
 
