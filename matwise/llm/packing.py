@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -102,11 +103,9 @@ def plan(counts: dict[int, int], capacity: int, revisits: int = REVISITS) -> lis
         open_counts[largest] -= 1
         beside = {n: c for n, c in open_counts.items() if c}
         open_counts[largest] += 1
-        for tried, filling in enumerate(fillings(beside, capacity - largest)):
-            lengths = (largest, *filling)
-            yield Pattern(min(open_counts[n] // lengths.count(n) for n in set(lengths)), lengths)
-            if tried + 1 >= WIDTH:
-                return
+        # Listed at once: waiting generators would each keep their tables of totals.
+        options = [(largest, *filling) for filling in islice(fillings(beside, capacity - largest), WIDTH)]
+        return iter([Pattern(min(open_counts[n] // o.count(n) for n in set(o)), o) for o in options])
 
     def change(pattern: Pattern, sign: int) -> None:
         for n in pattern.lengths:
