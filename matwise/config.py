@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from dataclasses import dataclass
 
 
@@ -35,6 +36,11 @@ class DeclarationSettings:
     def composition_label(self) -> str:
         return f"{self.composition_code} - {self.composition_desc}"
 
+    @property
+    def state_tag(self) -> str:
+        """A folder name for maintained state: runs with any other setting keep state of their own."""
+        return f"{self.period_tag}-{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}"
+
     @property
     def period_tag(self) -> str:
         """Name of the period in written output, e.g. ``2025-01-01_2025-12-31``."""

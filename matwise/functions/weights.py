@@ -31,14 +31,14 @@ def line_units(grams: Column, qty: Column) -> Column:
 
 def units_to_kg(units: Column) -> Column:
     """Kilograms as a double, unrounded."""
-    return units.cast("bigint").cast("double") / F.lit(float(UNITS_PER_KG))
+    return units.cast("double") / F.lit(float(UNITS_PER_KG))
 
 
 def _floor_div(num: Column, den: Column) -> Column:
-    """Exact integral quotient of a non-negative decimal by a positive one, as bigint."""
+    """Exact integral quotient of a non-negative decimal by a positive one; it may exceed a bigint."""
     num = _dec(num, 38)
     den = _dec(den, 38)
-    return ((num - num % den) / den).cast("bigint")
+    return ((num - num % den) / den).cast("decimal(38,0)")
 
 
 def units_to_rounded_kg(units: Column) -> Column:

@@ -515,7 +515,7 @@ def incremental_sales_merge(spark: SparkSession, root: str, settings: Declaratio
     from matwise.sources.workspace import catalog_key, job_dir
 
     return incremental.incremental_sales_merge(
-        spark, read_table(spark, root, "daily_sales"), job_dir(spark, catalog_key(root), "incremental_sales", settings.period_tag), settings
+        spark, read_table(spark, root, "daily_sales"), job_dir(spark, catalog_key(root), "incremental_sales", settings.state_tag), settings
     )
 
 
@@ -545,7 +545,7 @@ def streaming_material_weight(spark: SparkSession, root: str, settings: Declarat
     from matwise.streaming import jobs as streams
 
     landing = _landed_feed(spark, root)
-    out = job_dir(spark, catalog_key(root), "streaming_material_weight", settings.period_tag)
+    out = job_dir(spark, catalog_key(root), "streaming_material_weight", settings.state_tag)
     streams.start_material_weight(spark, root, landing, out, settings).awaitTermination()
     return streams.read_material_weight(spark, out)
 
@@ -556,6 +556,6 @@ def restartable_declaration_stream(spark: SparkSession, root: str, settings: Dec
     from matwise.streaming import jobs as streams
 
     landing = _landed_feed(spark, root)
-    out = job_dir(spark, catalog_key(root), "declaration_stream", settings.period_tag)
+    out = job_dir(spark, catalog_key(root), "declaration_stream", settings.state_tag)
     streams.start_declaration_stream(spark, root, landing, out, settings).awaitTermination()
     return streams.read_declaration(spark, out)
