@@ -131,11 +131,9 @@ def encode(df: DataFrame, text: Column, definition: str) -> Column:
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(shared.value)
         for batch in batches:
-            parts = []
             for texts in slices(filled(batch)):
                 flat, bounds = own.texts.encode(texts)
-                parts.append(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.astype(np.int32))))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                yield pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.astype(np.int32)))
 
     return ids(text)
 

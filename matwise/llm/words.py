@@ -18,12 +18,14 @@ import pyarrow.compute as pc
 #: Texts of one slice together hold about this many bytes (a longer text is a slice of its own).
 SLICE_BYTES = 4 << 20
 #: Distinct words a worker remembers before the ones not seen lately go.
-REMEMBERED_WORDS = 250_000
+REMEMBERED_WORDS = 200_000
 #: Marks that are never merged with a letter before them.
 _MARKS = ".,;:!?"
 
 _SPACE_RUN = r" [\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]"
 _CUT = re.compile(r" (?=\S)")
+#: Further places where no merge crosses: between a letter and a mark, and around a lone line break.
+_INNER_CUT = re.compile(rf"(?<=[^\W\d_])(?=[{_MARKS}])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 def filled(texts: pa.Array) -> pa.Array:
@@ -67,20 +69,26 @@ class WordwiseEncoder:
 
     def _learn(self, pieces: set[str]) -> None:
         """Make every piece known; of the others, those seen since the last turn stay at hand."""
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known, self._older = {}, self._known
         known, older = self._known, self._older
         new = pieces - known.keys()
         if older:
             again = new & older.keys()
             known.update((p, older[p]) for p in again)
             new -= again
+        # Words joined by a line break are rarely seen again, their parts often.
+        joined = {p: parts for p in new if "\n" in p and len(parts := _INNER_CUT.split(p)) > 1}
+        if joined:
+            self._learn({part for parts in joined.values() for part in parts})
+            self._known.update((p, b"".join(map(self._known.__getitem__, parts))) for p, parts in joined.items())
+            new -= joined.keys()
         order = list(new)
         for at in range(0, len(order), 10_000):
             part = order[at : at + 10_000]
             known.update(zip(part, self._encode_words(part)))
 
     def _ids_of(self, pieces: list[str]) -> list[bytes]:
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known, self._older = {}, self._known
         self._learn(set(pieces))
         return list(map(self._known.__getitem__, pieces))
 
