@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from matwise.config import DEFAULT_SETTINGS, DeclarationSettings
 from matwise.functions.text import unicode_whitespace_class
 
+LISTED_CODES = 1000
+
 
 def discover_property_codes(
     props: DataFrame, keywords: tuple[str, ...] = DEFAULT_SETTINGS.discovery_keywords
@@ -35,13 +37,17 @@ def discover_property_codes(
 def select_material_properties(props: DataFrame, codes: DataFrame) -> DataFrame:
     """Every property row of the given codes, all four columns unchanged.
 
-    The code list is derived from the data, so its size is not known up front;
-    adaptive execution turns the semi join into a broadcast once it has seen
-    that the list is small.
+    An export has about a dozen material codes. They are read first, so that the
+    filter runs in the scan and the texts of other codes are neither read in full
+    nor shuffled. A longer list than ``LISTED_CODES`` is joined instead.
     """
-    return props.join(codes.select("property_code"), "property_code", "left_semi").select(
-        "article_id", "property_code", "property_desc", "property_text"
-    )
+    codes = codes.select("property_code")
+    found = [r[0] for r in codes.limit(LISTED_CODES + 1).collect()]
+    if len(found) > LISTED_CODES:
+        rows = props.join(codes, "property_code", "left_semi")
+    else:
+        rows = props.where(F.col("property_code").isin(found))
+    return rows.select("article_id", "property_code", "property_desc", "property_text")
 
 
 def clean_properties(selected: DataFrame, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:

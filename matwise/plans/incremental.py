@@ -1,18 +1,18 @@
 """Keeping period sales totals current by merging daily loads into a maintained table.
 
-A *load* is the set of feed rows sharing the UTC date of ``loaded_at``. The
-maintained table (sums per article and country) is stored as numbered
-versions, next to a ledger that records, per version, which loads it merged:
-
-    <state>/versions/v=<n>/   the full table after merge n
-    <state>/ledger/v=<n>/     one row per load date merged by merge n
-
-A merge reads the current version (the highest in the ledger), adds the sums
-of every pending load (loads not yet in the ledger) with one full outer join,
-writes version n+1, and only then writes ledger entry n+1. A stop at any point
-leaves the last complete version current: the next merge overwrites the
-half-written version and redoes it. Merging a load twice is impossible because
-merged loads are anti-joined away, so reruns change nothing.
+A *load* is the set of feed rows sharing the UTC date of ``loaded_at`` (rows
+without one form a load of their own). The state holds each load's sums per
+article and country, and a ledger of what every merge took in:
+
+    <state>/pending/v=<n>/   loads that merge n is taking in, with their row counts
+    <state>/sums/v=<n>/      their sums per article and country
+    <state>/ledger/v=<n>/    the same loads, written last
+
+A load may arrive in parts. A merge counts the feed's rows per load, and sums
+again every load whose count differs from the ledger; those sums replace the
+load's earlier ones. The maintained table adds up the latest sums of all loads.
+A stop at any point leaves the ledger as it was: the next merge overwrites what
+the stopped one wrote. Merging again without new rows changes nothing.
 """
 
 from __future__ import annotations
@@ -28,47 +28,50 @@ from matwise.config import DEFAULT_SETTINGS, DeclarationSettings
 from matwise.operators.quality import utc_date
 from matwise.operators.sales import period_sales_rows, sum_sales
 
-TABLE_SCHEMA = T.StructType([
+SUMS_SCHEMA = T.StructType([
+    T.StructField("load_date", T.DateType()),
     T.StructField("article_id", T.LongType()),
     T.StructField("country_code", T.StringType()),
     T.StructField("actualised_sales_qty", T.LongType()),
     T.StructField("net_despatch_qty", T.LongType()),
+    T.StructField("v", T.IntegerType()),
 ])
 
-LEDGER_SCHEMA = T.StructType([T.StructField("load_date", T.DateType()), T.StructField("v", T.IntegerType())])
+LEDGER_SCHEMA = T.StructType([
+    T.StructField("load_date", T.DateType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("v", T.IntegerType()),
+])
 
 
 def with_load_date(sales: DataFrame) -> DataFrame:
     return sales.withColumn("load_date", utc_date(F.col("loaded_at")))
 
 
-def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(f"{state_dir}/ledger")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
+        return spark.createDataFrame([], schema)
+
+
+def read_ledger(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Per load, its row count at its latest merge and that merge's number."""
+    ledger = _read(spark, f"{state_dir}/ledger", LEDGER_SCHEMA)
+    return ledger.groupBy("load_date").agg(F.max_by("n_rows", "v").alias("n_rows"), F.max("v").alias("v"))
 
 
 def current_version(spark: SparkSession, state_dir: str) -> int:
     """Number of the last completed merge (0 before the first)."""
-    row = read_ledger(spark, state_dir).agg(F.max("v")).first()
-    return int(row[0]) if row and row[0] is not None else 0
+    return read_ledger(spark, state_dir).agg(F.coalesce(F.max("v"), F.lit(0))).first()[0]
 
 
 def read_table(spark: SparkSession, state_dir: str) -> DataFrame:
     """The maintained table as of the last completed merge."""
-    v = current_version(spark, state_dir)
-    if v == 0:
-        return spark.createDataFrame([], TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(f"{state_dir}/versions/v={v}")
-
-
-def _add(a: str) -> F.Column:
-    # Null-skipping sum of two partial sums: null only when both are null.
-    left, right = F.col(f"old.{a}"), F.col(f"new.{a}")
-    return F.when(left.isNull() & right.isNull(), F.lit(None).cast("bigint")).otherwise(
-        F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-    ).alias(a)
+    sums = _read(spark, f"{state_dir}/sums", SUMS_SCHEMA).alias("s")
+    ledger = read_ledger(spark, state_dir).alias("l")
+    latest = F.col("s.load_date").eqNullSafe(F.col("l.load_date")) & (F.col("s.v") == F.col("l.v"))
+    return sum_sales(sums.join(ledger, latest, "left_semi"))
 
 
 def merge_pending_loads(
@@ -78,7 +81,7 @@ def merge_pending_loads(
     settings: DeclarationSettings = DEFAULT_SETTINGS,
     through: dt.date | None = None,
 ) -> int:
-    """Merge every load not yet merged (optionally only loads up to ``through``); return the version.
+    """Merge every load that is new or has grown (optionally only loads up to ``through``); return the version.
 
     ``through`` limits which loads count as arrived, which is how a daily
     schedule merges one day's load at a time.
@@ -87,27 +90,20 @@ def merge_pending_loads(
     loads = with_load_date(sales)
     if through is not None:
         loads = loads.where(F.col("load_date") <= F.lit(through))
-    pending = loads.join(read_ledger(spark, state_dir).select("load_date"), "load_date", "left_anti")
-    pending_dates = pending.select("load_date").where(F.col("load_date").isNotNull()).distinct()
-    if pending_dates.limit(1).count() == 0:
+    counts = loads.groupBy("load_date").agg(F.count(F.lit(1)).alias("n_rows")).alias("c")
+    ledger = read_ledger(spark, state_dir).alias("l")
+    merged = F.col("c.load_date").eqNullSafe(F.col("l.load_date")) & (F.col("c.n_rows") == F.col("l.n_rows"))
+    # Written first, so that the ledger tells the counts the sums were made for.
+    path = f"{state_dir}/pending/v={v + 1}"
+    counts.join(ledger, merged, "left_anti").coalesce(1).write.mode("overwrite").parquet(path)
+    pending = spark.read.schema("load_date date, n_rows bigint").parquet(path)
+    if pending.isEmpty():
         return v
-    delta = sum_sales(period_sales_rows(pending, settings))
-    old = read_table(spark, state_dir)
-    keys = (F.col("old.article_id").eqNullSafe(F.col("new.article_id"))) & (
-        F.col("old.country_code").eqNullSafe(F.col("new.country_code"))
-    )
-    merged = old.alias("old").join(delta.alias("new"), keys, "full_outer").select(
-        F.coalesce(F.col("old.article_id"), F.col("new.article_id")).alias("article_id"),
-        F.coalesce(F.col("old.country_code"), F.col("new.country_code")).alias("country_code"),
-        _add("actualised_sales_qty"),
-        _add("net_despatch_qty"),
-    )
-    nxt = v + 1
-    merged.write.mode("overwrite").parquet(f"{state_dir}/versions/v={nxt}")
-    pending_dates.coalesce(1).write.mode("overwrite").parquet(
-        f"{state_dir}/ledger/v={nxt}"
-    )
-    return nxt
+    rows = period_sales_rows(loads, settings).alias("r")
+    taken = rows.join(pending.alias("p"), F.col("r.load_date").eqNullSafe(F.col("p.load_date")), "left_semi")
+    sum_sales(taken, ("load_date", "article_id", "country_code")).write.mode("overwrite").parquet(f"{state_dir}/sums/v={v + 1}")
+    pending.write.mode("overwrite").parquet(f"{state_dir}/ledger/v={v + 1}")
+    return v + 1
 
 
 def incremental_sales_merge(

@@ -283,14 +283,22 @@ def declaration_scope_filter(spark: SparkSession, root: str, settings: Declarati
     )
 
 
+def _written(spark: SparkSession, root: str, name: str, report: DataFrame, settings: DeclarationSettings) -> DataFrame:
+    """The report's table for the period, written to the shared work folder and read back."""
+    from matwise.plans import runs
+    from matwise.sources.workspace import catalog_key, job_dir
+
+    return runs.write_report(report, job_dir(spark, catalog_key(root), "reports", settings.state_tag), name, settings)
+
+
 def material_declaration_report(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Report B: kilograms per material per in-scope article and country."""
-    return DeclarationPipeline.load(spark, root, settings).report_b
+    return _written(spark, root, "report_b", DeclarationPipeline.load(spark, root, settings).report_b, settings)
 
 
 def unmatched_declaration_report(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Report C: gross kilograms of in-scope articles without a recognised composition."""
-    return DeclarationPipeline.load(spark, root, settings).report_c
+    return _written(spark, root, "report_c", DeclarationPipeline.load(spark, root, settings).report_c, settings)
 
 
 def material_declaration_totals(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -519,43 +527,37 @@ def incremental_sales_merge(spark: SparkSession, root: str, settings: Declaratio
     )
 
 
-def _landed_feed(spark: SparkSession, root: str) -> str:
-    from matwise.sources.workspace import catalog_key, job_dir
-    from matwise.streaming.feed import land_loads
-
-    landing = job_dir(spark, catalog_key(root), "feed")
-    land_loads(read_table(spark, root, "daily_sales"), landing)
-    return landing
-
-
 def streaming_sales_totals(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily totals per country maintained from the feed stream, processed to the end."""
+    from matwise.sources.tables import table_path
     from matwise.sources.workspace import catalog_key, job_dir
     from matwise.streaming import jobs as streams
 
-    landing = _landed_feed(spark, root)
+    feed = table_path(root, "daily_sales")
     out = job_dir(spark, catalog_key(root), "streaming_sales_totals")
-    streams.start_sales_totals(spark, landing, out).awaitTermination()
+    streams.start_sales_totals(spark, feed, out).awaitTermination()
     return streams.read_sales_totals(spark, out)
 
 
 def streaming_material_weight(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Daily kilograms per material maintained from the feed stream, processed to the end."""
+    from matwise.sources.tables import table_path
     from matwise.sources.workspace import catalog_key, job_dir
     from matwise.streaming import jobs as streams
 
-    landing = _landed_feed(spark, root)
+    feed = table_path(root, "daily_sales")
     out = job_dir(spark, catalog_key(root), "streaming_material_weight", settings.state_tag)
-    streams.start_material_weight(spark, root, landing, out, settings).awaitTermination()
+    streams.start_material_weight(spark, root, feed, out, settings).awaitTermination()
     return streams.read_material_weight(spark, out)
 
 
 def restartable_declaration_stream(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Report B maintained from the feed stream, processed to the end."""
+    from matwise.sources.tables import table_path
     from matwise.sources.workspace import catalog_key, job_dir
     from matwise.streaming import jobs as streams
 
-    landing = _landed_feed(spark, root)
+    feed = table_path(root, "daily_sales")
     out = job_dir(spark, catalog_key(root), "declaration_stream", settings.state_tag)
-    streams.start_declaration_stream(spark, root, landing, out, settings).awaitTermination()
+    streams.start_declaration_stream(spark, root, feed, out, settings).awaitTermination()
     return streams.read_declaration(spark, out)

@@ -2,6 +2,7 @@
 
 from conftest import data_dir
 from matwise.plans import jobs
+from matwise.plans.pipeline import DeclarationPipeline
 
 
 def _plan(df) -> str:
@@ -11,9 +12,9 @@ def _plan(df) -> str:
 
 
 def test_reports_run_without_python_or_cartesian_products(spark):
-    root = data_dir("sf0.001")
-    for name in ["material_share_report", "material_declaration_report", "unmatched_declaration_report"]:
-        df = getattr(jobs, name)(spark, root)
+    p = DeclarationPipeline.load(spark, data_dir("sf0.001"))
+    for name in ["report_a", "report_b", "report_c"]:
+        df = getattr(p, name)
         df.collect()
         plan = _plan(df)
         assert "EvalPython" not in plan, name
@@ -33,17 +34,27 @@ def test_sales_scan_prunes_and_pushes_filters(spark):
 
 
 def test_property_export_is_scanned_once_per_report(spark):
-    df = jobs.material_declaration_report(spark, data_dir("sf0.001"))
+    df = DeclarationPipeline.load(spark, data_dir("sf0.001")).report_b
     df.collect()
     scans = [l for l in _plan(df).splitlines() if "FileScan parquet" in l and "property_text" in l]
     assert len(scans) == 1
 
 
 def test_composition_parse_adds_no_shuffle(spark):
-    from matwise.plans.pipeline import DeclarationPipeline
-
     p = DeclarationPipeline.load(spark, data_dir("sf0.001"))
     plan = _plan(p.article_materials_parsed)
     # Only the pivot (article, label) and the per-article record shuffle on article_id.
     assert plan.count("Exchange hashpartitioning(article_id") == 2
     assert "Exchange hashpartitioning(text" not in plan and "Exchange hashpartitioning(composition_text" not in plan
+
+
+def test_property_codes_are_filtered_in_the_scan(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.select_material_properties(spark, data_dir("sf0.001"))
+        df.collect()
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "Exchange" not in plan and "In(property_code" in plan

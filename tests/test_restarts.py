@@ -13,7 +13,6 @@ from matwise.plans import incremental, jobs, runs
 from matwise.sources import ingest
 from matwise.sources.tables import SchemaMismatch, read_table, table_path
 from matwise.streaming import jobs as streams
-from matwise.streaming.feed import land_loads
 
 
 def same(a, b):
@@ -21,14 +20,21 @@ def same(a, b):
     return not x and not y
 
 
+def deliver(sales, feed, part):
+    """Add one of two parts of the sales to the feed; every load date has rows in both."""
+    half = F.pmod(F.xxhash64("article_id", "date_date", "loaded_at"), F.lit(2)) == part
+    sales.where(half).coalesce(1).write.mode("append").parquet(feed)
+
+
 def test_incremental_merge_resumes_and_ignores_merged_loads(spark, tmp_path):
     root = data_dir("sf0.001")
     sales = read_table(spark, root, "daily_sales")
     state = str(tmp_path / "state")
     v1 = incremental.merge_pending_loads(spark, sales, state, through=dt.date(2025, 4, 30))
     assert incremental.merge_pending_loads(spark, sales, state, through=dt.date(2025, 4, 30)) == v1
-    # A stop during the next merge leaves a half-written version behind; it is redone.
-    spark.createDataFrame([(1, "XX", 1, 1)], incremental.TABLE_SCHEMA).write.parquet(f"{state}/versions/v={v1 + 1}")
+    # A stop during the next merge leaves half-written sums behind; they are redone.
+    half = spark.createDataFrame([(dt.date(2025, 4, 1), 1, "XX", 1, 1, 0)], incremental.SUMS_SCHEMA).drop("v")
+    half.write.parquet(f"{state}/sums/v={v1 + 1}")
     incremental.merge_pending_loads(spark, sales, state, through=dt.date(2025, 9, 30))
     final = incremental.incremental_sales_merge(spark, sales, state)
     again = incremental.incremental_sales_merge(spark, sales, state)
@@ -36,28 +42,31 @@ def test_incremental_merge_resumes_and_ignores_merged_loads(spark, tmp_path):
     assert same(final, expected) and same(again, expected)
 
 
-def test_stream_restarts_without_loss_or_doubles(spark, tmp_path):
-    root = data_dir("sf0.001")
-    sales = read_table(spark, root, "daily_sales").withColumn("_d", F.to_date("loaded_at"))
-    landing, out = str(tmp_path / "feed"), str(tmp_path / "report")
-    first = sales.where(F.col("_d") <= F.lit(dt.date(2025, 6, 30))).drop("_d")
-    land_loads(first, landing)
-    streams.start_declaration_stream(spark, root, landing, out).awaitTermination()
-    land_loads(sales.drop("_d"), landing)
-    land_loads(sales.drop("_d"), landing)
-    streams.start_declaration_stream(spark, root, landing, out).awaitTermination()
-    streams.start_declaration_stream(spark, root, landing, out).awaitTermination()
+def test_merge_takes_the_later_part_of_a_load(spark, tmp_path):
+    root, feed, state = data_dir("odd"), str(tmp_path / "feed"), str(tmp_path / "state")
+    sales = read_table(spark, root, "daily_sales")
+    for part in (0, 1):
+        deliver(sales, feed, part)
+        merged = incremental.incremental_sales_merge(spark, spark.read.parquet(feed), state)
+    assert same(merged, jobs.period_country_sales(spark, root))
+
+
+def test_declaration_stream_restarts_and_takes_the_later_part_of_a_load(spark, tmp_path):
+    root, feed, out = data_dir("sf0.001"), str(tmp_path / "feed"), str(tmp_path / "report")
+    sales = read_table(spark, root, "daily_sales")
+    for part in (0, 1):
+        deliver(sales, feed, part)
+        streams.start_declaration_stream(spark, root, feed, out).awaitTermination()
+    streams.start_declaration_stream(spark, root, feed, out).awaitTermination()
     assert same(streams.read_declaration(spark, out), jobs.material_declaration_report(spark, root))
 
 
 def test_stream_totals_match_batch_grouping(spark, tmp_path):
-    root = data_dir("sf0.001")
-    sales = read_table(spark, root, "daily_sales")
-    landing, out = str(tmp_path / "feed"), str(tmp_path / "totals")
-    land_loads(sales.where(F.col("loaded_at") < F.lit(dt.datetime(2025, 3, 1))), landing)
-    streams.start_sales_totals(spark, landing, out).awaitTermination()
-    land_loads(sales, landing)
-    streams.start_sales_totals(spark, landing, out).awaitTermination()
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "totals")
+    sales = read_table(spark, data_dir("sf0.001"), "daily_sales")
+    for part in (0, 1):
+        deliver(sales, feed, part)
+        streams.start_sales_totals(spark, feed, out).awaitTermination()
     expected = sales.groupBy("date_date", "country_code").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("actualised_sales_qty").alias("actualised_sales_qty"),
@@ -66,6 +75,20 @@ def test_stream_totals_match_batch_grouping(spark, tmp_path):
     assert same(streams.read_sales_totals(spark, out), expected)
 
 
+def test_a_feed_of_a_single_file_streams_whole(spark):
+    totals = jobs.streaming_sales_totals(spark, data_dir("odd"))
+    assert totals.agg(F.sum("n_rows")).first()[0] == read_table(spark, data_dir("odd"), "daily_sales").count()
+
+
+def test_report_tables_are_written_per_period(spark):
+    root = data_dir("sf0.001")
+    other = replace(DEFAULT_SETTINGS, period_start=dt.date(2025, 1, 1), period_end=dt.date(2025, 3, 31))
+    for job in (jobs.material_declaration_report, jobs.unmatched_declaration_report):
+        year, quarter = job(spark, root), job(spark, root, other)
+        assert all(f"period={DEFAULT_SETTINGS.period_tag}" in f for f in year.inputFiles())
+        assert year.count() >= quarter.count() > 0
+
+
 def test_yearly_run_replaces_only_its_period(spark, tmp_path):
     root = data_dir("sf0.001")
     out = str(tmp_path / "decl")
@@ -108,14 +131,12 @@ def test_ingest_rerun_replaces(spark, tmp_path):
 
 
 def test_material_stream_restarts_and_adds_up_to_country_totals(spark, tmp_path):
-    root = data_dir("sf0.001")
+    root, feed, out = data_dir("sf0.001"), str(tmp_path / "feed"), str(tmp_path / "material")
     sales = read_table(spark, root, "daily_sales")
-    landing, out = str(tmp_path / "feed"), str(tmp_path / "material")
-    land_loads(sales.where(F.col("loaded_at") < F.lit(dt.datetime(2025, 8, 1))), landing)
-    streams.start_material_weight(spark, root, landing, out).awaitTermination()
-    land_loads(sales, landing)
-    streams.start_material_weight(spark, root, landing, out).awaitTermination()
-    streams.start_material_weight(spark, root, landing, out).awaitTermination()
+    for part in (0, 1):
+        deliver(sales, feed, part)
+        streams.start_material_weight(spark, root, feed, out).awaitTermination()
+    streams.start_material_weight(spark, root, feed, out).awaitTermination()
     daily = streams.read_material_weight(spark, out)
     summed = {(r[0], r[1]): r[2] for r in daily.groupBy("country_code", "Material").agg(F.sum("kg")).collect()}
     period = {(r[0], r[1]): r[2] for r in jobs.country_material_weight(spark, root).collect()}
