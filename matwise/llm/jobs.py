@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from matwise.llm import byte_pairs, language, near_copies, nearest, packing, privacy, quality, token_files, toxicity
 from matwise.llm.storage import new_folder, read_texts, share, written
@@ -39,17 +38,13 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-@F.arrow_udf(LongType())
-def _ids_crc32(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(x.values.to_numpy().astype("<u4")) for x in ids], pa.int64())
-
-
 def token_file_index(spark: SparkSession, root: str) -> DataFrame:
     """Write the corpus as token files, read them back, and place every document in the id stream."""
     path = new_folder(spark, "token-files")
     token_files.write(read_texts(spark, root), path, read_definition("word_bpe_49k.json"), end=1)
-    read = token_files.read(spark, path).select(
-        "doc_id", "part", "segment", "before", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32("ids").alias("ids_crc32")
+    # The stored bytes are digested by Spark itself: a second Python function would double the workers an executor holds.
+    read = token_files.read(spark, path, serialized=True).select(
+        "doc_id", "part", "segment", "before", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
     return read.join(token_files.segment_starts(spark, path), ["part", "segment"]).select(
         "doc_id", (F.col("segment_start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"

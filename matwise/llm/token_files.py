@@ -110,10 +110,11 @@ def write(docs: DataFrame, path: str, definition: str, end: int) -> None:
     ordered.mapInArrow(segments, _SEGMENTS).write.option("compression", "none").parquet(f"{path}/segments")
 
 
-def read(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
+def read(spark: SparkSession, path: str, doc_ids: list[int] | None = None, serialized: bool = False) -> DataFrame:
     """The stored documents: ``doc_id``, ``part``, ``segment``, ``before`` (ids before it in its segment) and ``ids``.
 
-    With ``doc_ids``, only segments that may hold them are read and only their
+    ``ids`` is an array, or with ``serialized`` the stored bytes (little-endian
+    unsigned 32-bit ids). With ``doc_ids``, only segments that may hold them are read and only their
     own frames are decompressed. A store read with another dictionary than it
     was written with fails.
     """
@@ -138,16 +139,20 @@ def read(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> Da
                 frames, before = memoryview(s["frames"].as_buffer()), np.cumsum(counts) - counts
                 names = s["doc_ids"].as_py()
                 kept = [i for i, name in enumerate(names) if wanted is None or name in wanted]
-                ids = [np.frombuffer(open_frame(frames[ends[i - 1] if i else 0 : ends[i]]), "<i4") for i in kept]
-                bounds = np.cumsum([0, *map(len, ids)])
+                stored = [open_frame(frames[ends[i - 1] if i else 0 : ends[i]]) for i in kept]
+                if serialized:
+                    ids = pa.array(stored, pa.binary())
+                else:
+                    bounds = np.cumsum([0, *(len(x) // 4 for x in stored)])
+                    ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.frombuffer(b"".join(stored), "<i4")))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([names[i] for i in kept], pa.int64()), pa.array([s["part"].as_py()] * len(kept), pa.int32()),
-                     pa.array([s["segment"].as_py()] * len(kept), pa.int32()), pa.array(before[kept], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([*ids, np.empty(0, "<i4")]).astype(np.int32)))],
+                     pa.array([s["segment"].as_py()] * len(kept), pa.int32()), pa.array(before[kept], pa.int64()), ids],
                     ["doc_id", "part", "segment", "before", "ids"],
                 )
 
-    return segments.mapInArrow(documents, "doc_id bigint, part int, segment int, before bigint, ids array<int>")
+    kind = "binary" if serialized else "array<int>"
+    return segments.mapInArrow(documents, f"doc_id bigint, part int, segment int, before bigint, ids {kind}")
 
 
 def segment_starts(spark: SparkSession, path: str) -> DataFrame:

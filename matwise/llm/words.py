@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts of one slice together hold about this many bytes (a longer text is a slice of its own).
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Distinct words a worker remembers before the ones not seen lately go.
 REMEMBERED_WORDS = 200_000
 #: Marks that are never merged with a letter before them.
