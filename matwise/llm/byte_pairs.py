@@ -138,6 +138,26 @@ def encode(df: DataFrame, text: Column, definition: str) -> Column:
     return ids(text)
 
 
+def encode_and_decode(df: DataFrame, text: Column, definition: str) -> Column:
+    """``ids`` of a text column and the text ``decoded`` from them, as ``encode`` and ``decode`` give them.
+
+    One Python worker a task does both; two functions in a row would hold two workers.
+    """
+    shared = share(df.sparkSession, definition)
+
+    @F.arrow_udf("struct<ids: array<int>, decoded: string>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        own = codec(shared.value)
+        for batch in batches:
+            for texts in slices(filled(batch)):
+                flat, bounds = own.texts.encode(texts)
+                ids = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(flat.astype(np.int32)))
+                decoded = pa.array([own.decode(flat[a:b].tolist()) for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode(df: DataFrame, ids: Column, definition: str) -> Column:
     """The text of an id array column; a null array gives null."""
     shared = share(df.sparkSession, definition)

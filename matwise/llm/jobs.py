@@ -28,9 +28,8 @@ def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Encode every document, decode its ids, and digest both."""
     definition = read_definition("byte_bpe_50k.json")
     docs = read_texts(spark, root)
-    encoded = docs.select("doc_id", byte_pairs.encode(docs, F.col("text"), definition).alias("ids"))
-    decoded = encoded.withColumn("decoded", byte_pairs.decode(encoded, F.col("ids"), definition))
-    return decoded.select(
+    both = docs.select("doc_id", byte_pairs.encode_and_decode(docs, F.col("text"), definition).alias("both"))
+    return both.select("doc_id", "both.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -35,6 +35,10 @@ def test_byte_pairs_match_the_library_and_come_back(docs):
     for row in encoded.withColumn("back", byte_pairs.decode(encoded, F.col("ids"), definition)).collect():
         assert row.ids == library_ids("byte_bpe_50k.json", row.text)
         assert row.back == (row.text or "")
+    both = docs.select("text", byte_pairs.encode_and_decode(docs, F.col("text"), definition).alias("both"))
+    for row in both.collect():
+        assert row.both.ids == library_ids("byte_bpe_50k.json", row.text)
+        assert row.both.decoded == (row.text or "")
 
 
 def test_token_files_keep_ids_and_open_single_documents(spark, docs, tmp_path):
@@ -42,6 +46,8 @@ def test_token_files_keep_ids_and_open_single_documents(spark, docs, tmp_path):
     token_files.write(docs, path, read_definition("word_bpe_49k.json"), end=1)
     stored = {r.doc_id: r.ids for r in token_files.read(spark, path).collect()}
     assert stored == {(i if i != 4 else None): library_ids("word_bpe_49k.json", t) + [1] for i, t in enumerate(TEXTS)}
+    for r in token_files.read(spark, path, serialized=True).collect():
+        assert bytes(r.ids) == b"".join(i.to_bytes(4, "little") for i in stored[r.doc_id])
     assert [(r.doc_id, r.ids) for r in token_files.read(spark, path, doc_ids=[7]).collect()] == [(7, stored[7])]
     token_files.write(docs.limit(0), path + "-empty", read_definition("word_bpe_49k.json"), end=1)
     assert token_files.read(spark, path + "-empty").count() == 0
