@@ -25,8 +25,6 @@ from pyspark.sql import functions as F
 from matwise.llm.storage import share
 from matwise.llm.words import WordwiseEncoder, filled, slices
 
-_PLACE_BITS = 40
-
 
 def _byte_letters() -> dict[str, int]:
     """The letters that byte-level vocabularies write for the 256 bytes."""
@@ -57,48 +55,57 @@ class BytePairCodec:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self._rank.setdefault(vocab[left] * self._size + vocab[right], len(self._made))
             self._made.append(vocab[left + right])
+        self._first = [self._rank.get(a * self._size + b, -1) for a in self._of_byte for b in self._of_byte]
         self._pieces = regex.compile(
             r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
         )
         self._added = added
+        self._cuts_words = any(t.strip().isalpha() for t in added)
         self._cut_added = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
         self.texts = WordwiseEncoder(lambda words: [array("I", self.encode(w)).tobytes() for w in words])
 
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word's bytes after all merges."""
-        rank, size, made = self._rank, self._size, self._made
+        rank, size, made, first = self._rank.get, self._size, self._made, self._first
         symbols = [self._of_byte[b] for b in word]
         n = len(symbols)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        queue = []
-        for i in range(n - 1):
-            r = rank.get(symbols[i] * size + symbols[i + 1])
-            if r is not None:
-                queue.append(r << _PLACE_BITS | i)
+        # The rank of the pair that starts at each place now; -1 where no merge joins it.
+        ranks = [first[a << 8 | b] for a, b in zip(word, word[1:])]
+        bits = n.bit_length()  # entries are a rank, then a place in this many bits
+        queue = [r << bits | i for i, r in enumerate(ranks) if r >= 0]
+        if not queue:
+            return symbols
+        ranks.append(-1)
         heapify(queue)
-        low = (1 << _PLACE_BITS) - 1
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        low = (1 << bits) - 1
         while queue:
             entry = heappop(queue)
-            r, i = entry >> _PLACE_BITS, entry & low
-            j = after[i]
-            if symbols[i] < 0 or j >= n or rank.get(symbols[i] * size + symbols[j]) != r:
+            r, i = entry >> bits, entry & low
+            if ranks[i] != r:
                 continue  # stale: a neighbour was merged since
-            symbols[i], symbols[j] = made[r], -1
+            j = after[i]
+            symbols[i] = joined = made[r]
+            symbols[j] = ranks[j] = -1
             k = after[i] = after[j]
             if k < n:
                 before[k] = i
-                r = rank.get(symbols[i] * size + symbols[k])
-                if r is not None:
-                    heappush(queue, r << _PLACE_BITS | i)
+                ranks[i] = r = rank(joined * size + symbols[k], -1)
+                if r >= 0:
+                    heappush(queue, r << bits | i)
+            else:
+                ranks[i] = -1
             h = before[i]
             if h >= 0:
-                r = rank.get(symbols[h] * size + symbols[i])
-                if r is not None:
-                    heappush(queue, r << _PLACE_BITS | h)
+                ranks[h] = r = rank(symbols[h] * size + joined, -1)
+                if r >= 0:
+                    heappush(queue, r << bits | h)
         return [s for s in symbols if s >= 0]
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; the vocabulary's added tokens keep their own ids."""
+        if not self._cuts_words and text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            return self.merge(text.encode())  # one word
         ids: list[int] = []
         for part in self._cut_added.split(text) if self._cut_added else [text]:
             if part in self._added:

@@ -70,9 +70,10 @@ class WordwiseEncoder:
     def _learn(self, pieces: set[str]) -> None:
         """Make every piece known; of the others, those seen since the last turn stay at hand."""
         known, older = self._known, self._older
-        new = pieces - known.keys()
+        # ``difference`` with a dictionary looks up the pieces; subtracting its keys would walk all that is known.
+        new = pieces.difference(known)
         if older:
-            again = new & older.keys()
+            again = {p for p in new if p in older}
             known.update((p, older[p]) for p in again)
             new -= again
         # Words joined by a line break are rarely seen again, their parts often.
@@ -115,7 +116,7 @@ class WordwiseEncoder:
         marked = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
         tails = pc.if_else(marked, pc.replace_substring_regex(words, f"(?s)^.*[^{_MARKS}]", ""), "")
         pieces = pa.concat_arrays([stems, tails]).dictionary_encode()
-        found = self._ids_of(pieces.dictionary.to_pylist())
+        found = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())  # faster than to_pylist
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(lengths) - lengths
         # Each word is its stem's run of ids, then its tail's.
