@@ -7,8 +7,7 @@
   first other material text, else the same mcc_2_name, else overall.
 * :func:`impute_weights`: a gross weight for articles whose weight is missing,
   non-positive or above the cap: the median weight of the article's narrowest
-  category with enough training articles, scaled by a factor learned to
-  minimise the median relative error.
+  category that has training articles.
 
 Training and prediction are grouped aggregations and joins on the group keys;
 no group's rows are ever collected. Held-out evaluations compare each model
@@ -44,12 +43,7 @@ def _join_level(targets: DataFrame, table: DataFrame, keys: list[str], i: int) -
 
 # -- main material ---------------------------------------------------------------------
 
-MATERIAL_LEVELS: list[tuple[list[str], int]] = [
-    (["main_material_text"], 2),
-    (["first_other_material"], 2),
-    (["mcc_2_name"], 1),
-    ([], 1),
-]
+MATERIAL_LEVELS: list[list[str]] = [["main_material_text"], ["first_other_material"], ["mcc_2_name"], []]
 
 
 def main_material_labels(materials_parsed: DataFrame) -> DataFrame:
@@ -72,9 +66,9 @@ def material_features(articles: DataFrame, materials: DataFrame) -> DataFrame:
 
 
 def fit_majority_levels(train: DataFrame) -> list[DataFrame]:
-    """Per back-off level: each group's most frequent label, its share, for groups with enough support."""
+    """Per back-off level: each group's most frequent label and its share."""
     tables = []
-    for i, (keys, support) in enumerate(MATERIAL_LEVELS):
+    for i, keys in enumerate(MATERIAL_LEVELS):
         rows = train
         if keys:
             rows = rows.where(F.col(keys[0]).isNotNull())
@@ -83,7 +77,7 @@ def fit_majority_levels(train: DataFrame) -> list[DataFrame]:
         best = (
             counts.withColumn("_total", F.sum("_c").over(group))
             .withColumn("_r", F.row_number().over(group.orderBy(F.col("_c").desc(), F.col("label"))))
-            .where((F.col("_r") == 1) & (F.col("_total") >= support))
+            .where(F.col("_r") == 1)
             .select(*keys, F.col("label").alias(f"_p{i}"), (F.col("_c") / F.col("_total")).alias(f"_s{i}"))
         )
         tables.append(best)
@@ -93,7 +87,7 @@ def fit_majority_levels(train: DataFrame) -> list[DataFrame]:
 def apply_majority_levels(targets: DataFrame, tables: list[DataFrame]) -> DataFrame:
     """Adds ``material`` and ``confidence`` from the first level whose group is known."""
     t = targets
-    for i, ((keys, _), table) in enumerate(zip(MATERIAL_LEVELS, tables)):
+    for i, (keys, table) in enumerate(zip(MATERIAL_LEVELS, tables)):
         t = _join_level(t, table, keys, i)
     n = len(MATERIAL_LEVELS)
     return t.withColumn("material", F.coalesce(*[F.col(f"_p{i}") for i in range(n)])).withColumn(
@@ -133,18 +127,7 @@ def evaluate_main_material(articles: DataFrame, materials_parsed: DataFrame) ->
 # -- weights -----------------------------------------------------------------------------
 
 WEIGHT_CAP = 250_000
-WEIGHT_LEVELS: list[tuple[list[str], int]] = [
-    (["mcc_3_name"], 1),
-    (["mcc_2_name"], 1),
-    (["mcc_1_name"], 1),
-    ([], 1),
-]
-# Candidate scale factors for the group median. A factor other than 1 is used
-# only when it lowers the median relative error on a validation fold by at
-# least SCALE_MARGIN (relative), so noise alone never moves the estimate.
-SCALE_FACTORS = [round(0.70 + 0.05 * i, 2) for i in range(9)]
-SCALE_MARGIN = 0.05
-MIN_VALIDATION_ROWS = 500
+WEIGHT_LEVELS: list[list[str]] = [["mcc_3_name"], ["mcc_2_name"], ["mcc_1_name"], []]
 
 
 def _weight_features(articles: DataFrame) -> DataFrame:
@@ -159,16 +142,8 @@ def weight_training_rows(articles: DataFrame, cap: int = WEIGHT_CAP) -> DataFram
 
 def _median_guess(targets: DataFrame, fit: DataFrame) -> DataFrame:
     t = targets
-    for i, (keys, support) in enumerate(WEIGHT_LEVELS):
-        med = (
-            fit.groupBy(*keys)
-            .agg(
-                F.percentile_approx("article_gross_weight_num", 0.5, QUANTILE_ACCURACY).alias(f"_m{i}"),
-                F.count(F.lit(1)).alias("_n"),
-            )
-            .where(F.col("_n") >= support)
-            .drop("_n")
-        )
+    for i, keys in enumerate(WEIGHT_LEVELS):
+        med = fit.groupBy(*keys).agg(F.percentile_approx("article_gross_weight_num", 0.5, QUANTILE_ACCURACY).alias(f"_m{i}"))
         t = _join_level(t, med, keys, i)
     return t.withColumn("_guess", F.coalesce(*[F.col(f"_m{i}") for i in range(len(WEIGHT_LEVELS))]))
 
@@ -177,33 +152,8 @@ def _whole_grams(guess: Column, cap: int) -> Column:
     return F.least(F.greatest(F.round(guess).cast("bigint"), F.lit(1).cast("bigint")), F.lit(cap).cast("bigint"))
 
 
-def learn_scale(fit: DataFrame) -> float:
-    """The scale factor with the lowest median relative error on an inner validation fold.
-
-    Medians come from the rest of the training rows, so the factor is judged on
-    articles the medians have not seen.
-    """
-    inner = F.pmod(F.xxhash64(F.col("article_id"), F.lit(1)), F.lit(HOLDOUT_BUCKETS)) == 0
-    guessed = _median_guess(fit.where(inner), fit.where(~inner))
-    w = F.col("article_gross_weight_num")
-    errors = guessed.select(w, "_guess", F.explode(F.array(*[F.lit(f) for f in SCALE_FACTORS])).alias("f")).select(
-        "f", (F.abs(F.col("_guess") * F.col("f") - w) / w).alias("e")
-    )
-    per_factor = errors.groupBy("f").agg(
-        F.percentile_approx("e", 0.5, QUANTILE_ACCURACY).alias("mdare"), F.count(F.lit(1)).alias("n")
-    )
-    # One row per candidate factor reaches the driver.
-    rows = per_factor.collect()
-    scores = {float(r["f"]): r["mdare"] for r in rows if r["mdare"] is not None}
-    if 1.0 not in scores or min((r["n"] for r in rows), default=0) < MIN_VALIDATION_ROWS:
-        return 1.0
-    f, err = min(scores.items(), key=lambda kv: (kv[1], abs(kv[0] - 1.0)))
-    return f if err < scores[1.0] * (1 - SCALE_MARGIN) else 1.0
-
-
 def _predict_weights(targets: DataFrame, fit: DataFrame, cap: int) -> DataFrame:
-    scale = learn_scale(fit)
-    return _median_guess(targets, fit).select("article_id", _whole_grams(F.col("_guess") * F.lit(scale), cap).alias("weight_g"))
+    return _median_guess(targets, fit).select("article_id", _whole_grams(F.col("_guess"), cap).alias("weight_g"))
 
 
 def impute_weights(articles: DataFrame, cap: int = WEIGHT_CAP) -> DataFrame:

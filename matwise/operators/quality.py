@@ -38,10 +38,10 @@ def sales_without_article(
 ) -> DataFrame:
     """Period sales of article ids missing from the master, with whether properties exist."""
     rows = period_sales_rows(sales, settings).where(F.col("article_id").isNotNull())
-    missing = rows.join(articles.select("article_id"), "article_id", "left_anti")
-    per_article = missing.groupBy("article_id").agg(
+    # Summed before the join, so it moves a row per article, not per sale.
+    per_article = rows.groupBy("article_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("net_despatch_qty").alias("net_despatch_qty")
-    )
+    ).join(articles.select("article_id"), "article_id", "left_anti")
     with_props = props.select("article_id").distinct().withColumn("has_properties", F.lit(True))
     return per_article.join(with_props, "article_id", "left").select(
         "article_id", "n_rows", "net_despatch_qty", F.coalesce("has_properties", F.lit(False)).alias("has_properties")

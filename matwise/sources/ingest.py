@@ -35,7 +35,8 @@ def ingest(
     write all of its rows.
     """
     declared = schemas.TABLES[name]
-    df = check_schema(spark.read.parquet(source), declared, name)
+    # Merging the schemas reads every file's footer, so files that disagree on a type fail here.
+    df = check_schema(spark.read.option("mergeSchema", True).parquet(source), declared, name)
     writer_input = df
     if partition_by is not None:
         salt = F.pmod(F.xxhash64(*df.columns), F.lit(_files_per_partition_value(spark)))

@@ -142,3 +142,13 @@ def test_material_stream_restarts_and_adds_up_to_country_totals(spark, tmp_path)
     period = {(r[0], r[1]): r[2] for r in jobs.country_material_weight(spark, root).collect()}
     assert summed.keys() == period.keys()
     assert all(abs(summed[k] - period[k]) < 1e-6 for k in period)
+
+
+def test_ingest_refuses_files_that_disagree_on_a_type(spark, tmp_path):
+    source, target = str(tmp_path / "sales.parquet"), str(tmp_path / "table")
+    sales = read_table(spark, data_dir("sf0.001"), "daily_sales").limit(50)
+    sales.write.parquet(source)
+    sales.withColumn("net_despatch_qty", F.col("net_despatch_qty").cast("int")).write.mode("append").parquet(source)
+    with pytest.raises(Exception, match="net_despatch_qty|MERGE"):
+        ingest.ingest_daily_sales(spark, source, target)
+    assert not (tmp_path / "table").exists()
