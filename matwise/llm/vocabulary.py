@@ -39,7 +39,9 @@ def library_encoder(definition: str) -> WordwiseEncoder:
         # Words of letters are encoded as lines of text: an encoding by itself costs more than a word's merges.
         found: dict[str, bytes] = {}
         if folds:  # words of a to z in lower case are what the merges start from
-            found.update((w, array("I", [t.id for t in merge(w.strip(" "))]).tobytes()) for w in words if w.isascii() and w.strip(" ").isalpha() and w.islower())
+            for w in words:
+                if w.isascii() and w.islower() and (letters := w.strip(" ")).isalpha():
+                    found[w] = array("I", [t.id for t in merge(letters)]).tobytes()
         plain = [w for w in words if w not in found and w[0:1] == " " and w[1:].isalpha()]
         lines = [plain[at : at + 200] for at in range(0, len(plain), 200)]
         for line, e in zip(lines, tokenizer.encode_batch(["".join(line) for line in lines], add_special_tokens=False)):
