@@ -23,8 +23,14 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_unreadable_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language can be told; texts without a letter go."""
-    found = language.identify(docs, F.col("text"), language.train(docs))
+    """Keep documents whose language can be told; null texts and texts without a letter go.
+
+    Where the corpus has no labels to learn languages from, every text with a letter stays.
+    """
+    model = language.train(docs)
+    if not model[0]:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, F.col("text"), model)
     return docs.select(F.struct("*").alias("row"), found.alias("found")).where(F.col("found.lang_pred") != language.UNKNOWN).select("row.*")
 
 

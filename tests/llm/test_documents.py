@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from matwise.llm import language, near_copies, privacy, quality, toxicity
 
 # Made up for the test.
@@ -56,6 +57,13 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert {r.f.lang_pred for r in new.select(language.identify(new, F.col("text"), nothing).alias("f")).collect()} == {"und"}
 
 
+def test_documents_without_language_labels_stay(spark):
+    rows = [(1, "plain words", None), (2, "слова", None), (3, "12 !", None), (4, None, None), (None, "no id", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.drop_unreadable_documents(spark, docs, "")
+    assert kept.columns == docs.columns and {r.text for r in kept.collect()} == {"plain words", "слова", "no id"}
+
+
 def test_insults_with_inserted_letters_are_toxic():
     rng = np.random.default_rng(2)
     word = lambda: "".join(rng.choice(["an", "the", "ou", "re", "ti", "sh"], 3))
