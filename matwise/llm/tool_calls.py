@@ -1,6 +1,6 @@
 """Linking of tool calls with their results in chat data.
 
-Calls and results meet by identifier. A call may use the result of another; calls
+Calls and results meet by conversation and identifier. A call may use the result of another; calls
 are ordered so that each comes after the one it uses. Arguments are checked
 against the tool's schema, and each exchange is written as canonical JSON: keys in
 order, no white space, so equal exchanges are equal strings.
@@ -44,57 +44,76 @@ def canonical(value: Any) -> str:
 
 
 def depths(calls: DataFrame) -> DataFrame:
-    """``call_id`` and ``depth``, the number of calls that come before it by use; null in a circle.
+    """``key`` and ``depth``, the number of calls that come before it by use; null in a circle.
 
-    Each round doubles the distance looked back, so long chains take few rounds.
-    A call that uses an unknown one starts a chain.
+    ``calls`` has ``key`` and ``back``, the key of the call it uses. Each round
+    doubles the distance looked back, so long chains take few rounds. A call that
+    uses an unknown one starts a chain. Where rows of one key use different calls,
+    no order is certain: it and those that build on it have no depth either.
     """
-    known = calls.select("call_id", F.col("after").alias("back"))
-    ids = known.select(F.col("call_id").alias("back"))
-    steps = written(
-        known.join(ids.withColumn("known", F.lit(True)), "back", "left")
-        .select("call_id", F.when(F.col("known"), F.col("back")).alias("back"))
-        .withColumn("depth", F.col("back").isNotNull().cast("long")), "chains",
-    )
+    known = calls.groupBy("key").agg(F.min("back").alias("back"), F.max("back").alias("other"), F.count("back").alias("using"), F.count("*").alias("rows"))
+    # Such a key is its own circle.
+    certain = (F.col("using") == 0) | (F.col("using") == F.col("rows")) & (F.col("back") == F.col("other"))
+    known = known.select("key", F.when(certain, F.col("back")).otherwise(F.col("key")).alias("back"))
+    ids = known.select(F.col("key").alias("back"))
+    # Calls that use none take no part in joins, where they would all meet in one task.
+    using = known.where("back IS NOT NULL").join(ids.withColumn("known", F.lit(True)), "back", "left")
+    steps = using.select("key", F.when(F.col("known"), F.col("back")).alias("back")).union(known.where("back IS NULL").select("key", "back"))
+    steps = written(steps.withColumn("depth", F.col("back").isNotNull().cast("long")), "chains")
     rounds = steps.count().bit_length() + 1
     while rounds and steps.where("back IS NOT NULL").limit(1).count():
-        further = steps.select(F.col("call_id").alias("back"), F.col("back").alias("next"), F.col("depth").alias("more"))
-        steps = written(
-            steps.join(further, "back", "left").select("call_id", F.col("next").alias("back"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")),
-            "chains",
-        )
+        further = steps.select(F.col("key").alias("back"), F.col("back").alias("next"), F.col("depth").alias("more"))
+        moved = steps.where("back IS NOT NULL").join(further, "back").select("key", F.col("next").alias("back"), (F.col("depth") + F.col("more")).alias("depth"))
+        steps = written(moved.union(steps.where("back IS NULL")), "chains")
         rounds -= 1
-    return steps.select("call_id", F.when(F.col("back").isNull(), F.col("depth")).alias("depth"))
+    return steps.select("key", F.when(F.col("back").isNull(), F.col("depth")).alias("depth"))
 
 
 def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict[str, Any]]) -> DataFrame:
-    """One row per call: ``conv_id``, ``call_id``, ``turn``, ``depth``, ``answered``, ``errors`` and ``exchange``.
+    """Calls with their results: ``conv_id``, ``call_id``, ``turn``, ``depth``, ``answered``, ``conflict``, ``errors`` and ``exchange``.
 
     ``calls`` has ``conv_id``, ``turn``, ``call_id``, ``name``, ``arguments`` (JSON) and ``after`` (the call
-    whose result it uses, or null); ``results`` has ``call_id`` and ``content``. Within a
-    conversation, ``depth`` then ``turn`` is an order in which every call can run. An id
-    that repeats counts once, by its least row; rows without an id, and results of
-    no call, are left out. Other columns are ignored.
+    of the same conversation whose result it uses, or null); ``results`` has ``conv_id``, ``call_id`` and
+    ``content``. Ids count within their conversation; rows without a conversation share one. ``depth``
+    then ``turn`` is an order in which every call of a conversation can run.
+
+    Equal rows count once. Where calls or results of one id differ, none can be told to belong to
+    another: each is a row of its own with ``conflict`` set, and ``answered`` tells whether the id has
+    any result. A result without a call is a row of its own as well, without ``turn`` and ``depth``.
+    Calls without an id are left out. Other columns are ignored.
     """
-    columns = ["conv_id", "turn", "name", "arguments", "after"]
-    once = calls.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.struct(*columns)).alias("call")).select("call_id", "call.*")
-    once = written(once, "calls")
-    answers = results.where("call_id IS NOT NULL").groupBy("call_id").agg(F.min(F.coalesce("content", F.lit(""))).alias("content"))
+    key = lambda name: F.struct("conv_id", F.col(name).alias("call_id"))
+    asked = calls.where("call_id IS NOT NULL").select("conv_id", "call_id", "turn", "name", "arguments", "after").distinct()
+    asked = asked.withColumn("key", key("call_id")).withColumn("back", F.when(F.col("after").isNotNull(), key("after")))
+    asked = written(asked, "calls")
+    told = written(results.select(key("call_id").alias("key"), F.coalesce("content", F.lit("")).alias("content")).distinct(), "results")
+    # One row per id: how many calls and results it has, and the result if there is a single one.
+    sides = asked.select("key", F.lit(1).alias("call"), F.lit(None).cast("string").alias("content")).union(told.select("key", F.lit(0), "content"))
+    ids = sides.groupBy("key").agg(F.sum("call").alias("calls"), F.count("content").alias("results"), F.min("content").alias("only"))
+    conflict = F.col("key.call_id").isNotNull() & ((F.col("calls") > 1) | (F.col("results") > 1))
+    ids = written(ids.withColumn("conflict", conflict), "ids")
     shared = share(calls.sparkSession, schemas)
 
     @F.arrow_udf("struct<errors: array<string>, exchange: string>")
-    def exchange(ids: pa.Array, names: pa.Array, arguments: pa.Array, contents: pa.Array) -> pa.Array:
+    def exchange(called: pa.Array, ids: pa.Array, names: pa.Array, arguments: pa.Array, contents: pa.Array) -> pa.Array:
         rows = []
-        for call_id, name, told, content in zip(*(a.to_pylist() for a in (ids, names, arguments, contents))):
+        for is_call, call_id, name, told, content in zip(*(a.to_pylist() for a in (called, ids, names, arguments, contents))):
             try:
-                given = json.loads(told or "{}")
-                errors = argument_errors(given, shared.value.get(name))
+                given = json.loads(told or "{}") if is_call else None
+                errors = argument_errors(given, shared.value.get(name)) if is_call else ["result without its call"]
             except ValueError:
                 given, errors = told, ["arguments are no JSON"]
             rows.append({"errors": errors, "exchange": canonical({"id": call_id, "name": name, "arguments": given, "result": content})})
         return pa.array(rows, pa.struct([("errors", pa.list_(pa.string())), ("exchange", pa.string())]))
 
-    linked = once.join(answers, "call_id", "left").join(depths(once), "call_id")
-    return linked.select(
-        "conv_id", "call_id", "turn", "depth", F.col("content").isNotNull().alias("answered"), exchange("call_id", "name", "arguments", "content").alias("x")
-    ).select("conv_id", "call_id", "turn", "depth", "answered", "x.*")
+    linked = asked.join(ids, "key").join(depths(asked), "key").select(
+        "key", "turn", "depth", "conflict", (F.col("results") > 0).alias("answered"), F.lit(True).alias("called"), "name", "arguments",
+        F.when(~F.col("conflict"), F.col("only")).alias("content"),
+    )
+    alone = told.join(ids.where("conflict OR calls = 0"), "key").select(
+        "key", F.lit(None).cast(linked.schema["turn"].dataType).alias("turn"), F.lit(None).cast("long").alias("depth"), "conflict",
+        F.lit(True).alias("answered"), F.lit(False).alias("called"), F.lit(None).cast("string").alias("name"), F.lit(None).cast("string").alias("arguments"), "content",
+    )
+    return linked.union(alone).select(
+        "key.*", "turn", "depth", "answered", "conflict", exchange("called", "key.call_id", "name", "arguments", "content").alias("x")
+    ).select("conv_id", "call_id", "turn", "depth", "answered", "conflict", "x.*")

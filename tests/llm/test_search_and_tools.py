@@ -32,10 +32,27 @@ def test_calls_meet_results_in_order(spark):
         (2, 0, "d", "sum", "{}", "e"), (2, 1, "e", "sum", None, "d"), (2, 1, None, "sum", None, None), (1, 0, "a", "sum", '{"y": 2, "x": 1}', None),
     ]
     table = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string")
-    results = spark.createDataFrame([("a", "3"), ("a", "3"), ("z", "lost")], "call_id string, content string")
+    results = spark.createDataFrame([(1, "a", "3"), (1, "a", "3"), (1, "z", "lost")], "conv_id long, call_id string, content string")
     schema = {"sum": {"properties": {"x": {"type": "integer"}, "y": {"type": "integer"}}, "required": ["x", "y"]}}
     rows = {r.call_id: r for r in tool_calls.link(table, results, schema).collect()}
-    assert {k: r.depth for k, r in rows.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None}
+    assert {k: r.depth for k, r in rows.items()} == {"a": 0, "b": 1, "c": 2, "d": None, "e": None, "z": None}
     assert rows["a"].exchange == '{"arguments":{"x":1,"y":2},"id":"a","name":"sum","result":"3"}' and rows["a"].errors == []
     assert rows["b"].errors == ["missing y", "x is no integer"] and rows["c"].errors == ["arguments are no JSON"]
     assert not rows["b"].answered and json.loads(rows["b"].exchange)["result"] is None
+    assert rows["z"].errors == ["result without its call"] and json.loads(rows["z"].exchange)["result"] == "lost"
+
+
+def test_ids_count_within_their_conversation_and_differing_rows_stay(spark):
+    calls = [(c, 0, "call_1", "f", f'{{"x": {c}}}', None) for c in (1, 2)] + [(None, 0, "call_1", "f", "{}", None), (2, 1, "call_2", "f", "{}", "call_1")]
+    calls += [(3, 0, "call_1", "f", "{}", None), (3, 5, "call_1", "f", "{}", "call_2"), (3, 6, "call_2", "f", "{}", None), (3, 7, "call_3", "f", "{}", "call_1")]
+    table = spark.createDataFrame(calls, "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    told = [(1, "call_1", "one"), (2, "call_1", "two"), (None, "call_1", "none"), (3, "call_1", "three"), (2, "call_2", "x"), (2, "call_2", "y"), (1, None, "p"), (1, None, "q")]
+    results = spark.createDataFrame(told, "conv_id long, call_id string, content string")
+    rows = [(r.conv_id, r.call_id, r.turn, r.depth, r.answered, r.conflict, json.loads(r.exchange)["result"]) for r in tool_calls.link(table, results, {}).collect()]
+    assert sorted(rows, key=str) == sorted([
+        (1, "call_1", 0, 0, True, False, "one"), (2, "call_1", 0, 0, True, False, "two"), (None, "call_1", 0, 0, True, False, "none"),
+        (2, "call_2", 1, 1, True, True, None), (2, "call_2", None, None, True, True, "x"), (2, "call_2", None, None, True, True, "y"),
+        (3, "call_1", 0, None, True, True, None), (3, "call_1", 5, None, True, True, None), (3, "call_1", None, None, True, True, "three"),
+        (3, "call_2", 6, 0, False, False, None), (3, "call_3", 7, None, False, False, None),
+        (1, None, None, None, True, False, "p"), (1, None, None, None, True, False, "q"),
+    ], key=str)
