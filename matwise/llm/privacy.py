@@ -1,11 +1,11 @@
 """Removal of personal data and of terms that give it away.
 
 E-mail addresses, IP addresses, card and phone numbers are protected entities.
-A word beside one can identify it as well, such as a name beside an address, so the
-corpus tells how strongly words reveal entities: a term that stands beside
-one entity in several different contexts is counted in all documents, and
-discloses the entity if that share of its documents holds them together. One
-chance meeting, however often its document was copied, is a single context.
+Other words can identify one as well, such as its owner's name, so the corpus tells
+how strongly words reveal entities. A term discloses an entity if a large share of
+its documents hold the entity too, and if chance would hardly bring them together
+so often, given how many documents hold each. Copies of a document are one
+meeting. A single meeting tells nothing: every word of that document has it.
 
 Entities are generalised to their kind and disclosing terms are removed. Every
 step is a built-in expression, join or aggregation.
@@ -13,20 +13,21 @@ step is a built-in expression, join or aggregation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matwise.llm.components import components
 from matwise.llm.storage import written
 
-#: Words and characters looked at on either side of an entity.
-CONTEXT_WORDS = 3
-_CONTEXT_CHARS = 120
-#: Different contexts in which a term must stand beside one entity.
-LEAST_CONTEXTS = 3
-#: Share of a term's documents in which it stands beside the entity.
+#: Share of a term's documents that hold the entity.
 DISCLOSURE = 0.5
+#: Highest probability that a term and an entity meet so often by chance.
+CHANCE = 0.05
+#: Documents are copies if one of so many bands of least word hashes is equal; 9 of 10 words in common nearly always suffice, half hardly ever.
+_BANDS, _BAND_HASHES = 6, 8
 
 _PART = "0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _TERM = r"(?:\G|(?<!\p{L}))\p{L}{3,}+"
@@ -73,30 +74,49 @@ def entity_spans(text: Column) -> Column:
     return F.concat(*[located(filled, kind, *how) for kind, how in KINDS.items()])
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    """``row`` and ``origin``, the group of copies it belongs to, for rows that have copies; takes ``row`` and ``terms``."""
+    least = lambda seed: F.array_min(F.transform("terms", lambda t: F.xxhash64(t, F.lit(seed))))
+    bands = [F.xxhash64(F.lit(b), *[least(b * _BAND_HASHES + i) for i in range(_BAND_HASHES)]) for b in range(_BANDS)]
+    return components(rows.select(F.col("row").alias("a"), F.explode(F.array(*bands)).alias("b"))).select(F.col("node").alias("row"), F.col("root").alias("origin"))
+
+
+def _beyond_chance(meetings: Column, documents: Column, holders: Column, total: int) -> Column:
+    """Whether a term of ``documents`` meets an entity of ``holders`` documents more often than chance allows.
+
+    The first meeting is given. Hoeffding's bound holds for the term's other documents, drawn from all others.
+    """
+    others = documents - 1
+    seen, expected = (meetings - 1) / others, (holders - 1) / F.lit(max(total - 1, 1))
+    rest = F.when(seen < 1, (1 - seen) * F.log((1 - seen) / (1 - expected))).otherwise(0.0)
+    return (seen > expected) & (others * (seen * F.log(seen / expected) + rest) >= -math.log(CHANCE))
+
+
 def disclosing_terms(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``terms``: the disclosing terms that each document holds, for those that hold any."""
-    spark_docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    mention = spark_docs.select("doc_id", "text", F.explode(entity_spans(F.col("text"))).alias("s"))
-    words = lambda part: F.regexp_extract_all(F.lower(part), F.lit(_TERM), F.lit(0))
-    before = words(F.substring("text", F.greatest(F.col("s.start") - _CONTEXT_CHARS, F.lit(0)) + 1, F.least(F.col("s.start"), F.lit(_CONTEXT_CHARS))))
-    after = words(F.substring("text", F.col("s.end") + 1, F.lit(_CONTEXT_CHARS)))
-    near = F.concat(F.slice(before, F.greatest(F.size(before) - CONTEXT_WORDS + 1, F.lit(1)), F.lit(CONTEXT_WORDS)), F.slice(after, 1, CONTEXT_WORDS))
-    beside = mention.select("doc_id", F.xxhash64("s.value").alias("entity"), near.alias("near")).select(
-        "doc_id", "entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term")
-    )
-    beside = written(beside, "contexts")
-    # Copies of a document fall together where contexts are counted, and count in full where documents are.
-    contexts = beside.select("term", "entity", "context").distinct().groupBy("term", "entity").count().where(F.col("count") >= LEAST_CONTEXTS)
-    together = beside.select("term", "entity", "doc_id").distinct().groupBy("term", "entity").agg(F.count("*").alias("together"))
-    strongest = together.join(contexts, ["term", "entity"]).groupBy("term").agg(F.max("together").alias("together"))
-    # A term has at least as many documents as it has beside any entity: most common words end here.
-    least = beside.select("term", "doc_id").distinct().groupBy("term").agg(F.count("*").alias("least"))
-    candidates = written(strongest.join(least, "term").where(F.col("together") >= DISCLOSURE * F.col("least")).drop("least"), "terms")
-
-    held = spark_docs.select("doc_id", F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
-    held = written(held.join(candidates.select("term"), "term"), "term-documents")
-    counts = held.groupBy("term").agg(F.count("*").alias("documents")).join(candidates, "term")
-    disclosing = counts.where(F.col("together") >= DISCLOSURE * F.col("documents")).select("term")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
+    entities = F.array_distinct(F.transform(entity_spans(F.col("text")), lambda s: F.xxhash64(s["value"])))
+    mentions = texts.select("text", entities.alias("entities")).where(F.size("entities") > 0)
+    mentions = written(mentions.select(F.monotonically_increasing_id().alias("row"), "entities", words.alias("terms")), "mentions")
+    # Only entities of several documents can meet a term more than once.
+    pairs = mentions.select("row", F.explode("entities").alias("entity"))
+    holders = pairs.groupBy("entity").agg(F.count("*").alias("holders")).where("holders > 1")
+    pairs = written(pairs.join(holders, "entity"), "pairs")
+    rows = written(mentions.join(pairs.select("row").distinct(), "row").select("row", "terms"), "holders")
+    pairs = pairs.join(_copies(rows), "row", "left").withColumn("origin", F.coalesce("origin", "row"))
+    met = pairs.join(rows, "row").select("entity", "holders", "origin", F.explode("terms").alias("term"))
+    met = met.groupBy("term", "entity", "holders", "origin").agg(F.count("*").alias("together"))
+    met = met.groupBy("term", "entity", "holders").agg(F.sum("together").alias("together"), F.count("*").alias("meetings")).where("meetings > 1")
+    # A term has at least as many documents as hold any entity beside it: most common words end here.
+    least = mentions.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("least"))
+    met = written(met.join(least, "term").where(F.col("together") >= DISCLOSURE * F.col("least")).drop("least"), "terms")
+
+    held = texts.select("doc_id", F.explode(words).alias("term"))
+    held = written(held.join(met.select("term").distinct(), "term"), "term-documents")
+    counts = held.groupBy("term").agg(F.count("*").alias("documents")).join(met, "term")
+    beyond = _beyond_chance(F.col("meetings"), F.col("documents"), F.col("holders"), docs.count())
+    disclosing = counts.where((F.col("together") >= DISCLOSURE * F.col("documents")) & beyond).select("term").distinct()
     return written(held.join(disclosing, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term")).alias("terms")), "disclosing")
 
 
@@ -129,7 +149,9 @@ def sanitize(docs: DataFrame) -> DataFrame:
         out = F.when(span["start"] >= done["at"], F.concat(done["text"], between, label)).otherwise(done["text"])
         return F.struct(F.greatest(done["at"], span["end"]).alias("at"), out.alias("text"))
 
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    # An entity comes before a term that it starts with.
+    in_order = lambda s: F.struct(s["start"].alias("start"), (s["kind"] == "term").alias("late"), s["end"].alias("end"), s["kind"].alias("kind"))
+    ordered = F.array_sort(F.transform("spans", in_order))
     rest = lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text)))
     masked = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), mask, rest)
     clean = F.when(F.size("spans") > 0, masked).otherwise(text)

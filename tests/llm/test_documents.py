@@ -91,6 +91,19 @@ def test_a_name_that_recurs_beside_one_address_is_removed(spark):
     assert clean[9] == "the mail is by  now" and clean[20] == "plain mail text"
 
 
+def test_a_name_in_two_documents_of_its_owner_is_removed_and_words_of_copies_are_not(spark):
+    # Made up for the test, addresses too.
+    rng = np.random.default_rng(5)
+    text = lambda n: " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(n))
+    rows = [(i, text(20)) for i in range(100)]
+    rows += [(200 + i, f"Zelda {text(12)} zelda.k@x.org {text(9)}") for i in range(2)]
+    copied = f"{text(15)} harmless {text(15)} other@x.org"
+    rows += [(300 + i, f"{copied} {text(1)}") for i in range(4)]
+    clean = {r.doc_id: r.text for r in privacy.sanitize(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all("Zelda" not in clean[i] and "[email]" in clean[i] and len(clean[i].split()) == 22 for i in (200, 201))
+    assert all(clean[300 + i] == rows[102 + i][1].replace("other@x.org", "[email]") for i in range(4)) and clean[0] == rows[0][1]
+
+
 def test_any_four_positions_include_a_listed_combination():
     listed = near_copies.listed_positions(4)
     assert len(listed) == 20 and all(any(set(t) <= set(four) for t in listed) for four in combinations(range(8), 4))
