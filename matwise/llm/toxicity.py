@@ -2,7 +2,8 @@
 
 Two words are alike if they share many three-letter subsequences; letters that
 lie between weaken a match without breaking it, so an insult is still found with
-letters inserted or another ending. The machine learns from documents labelled
+letters inserted or another ending. Neighbouring words of one or two letters are
+also read as one, so it is found with spaces between its letters. The machine learns from documents labelled
 as a whole: it takes the most suspicious word of each toxic document as the
 reason for its label, learns to tell those from the words of clean documents,
 and picks the reasons anew with what it has learned.
@@ -32,7 +33,10 @@ from matwise.llm.words import filled, slices
 
 #: A letter between two letters of a subsequence multiplies its weight by this.
 GAP_WEIGHT = 0.5
-LETTERS = 27
+#: a to z, and symbols that letters of other scripts share by their code; neighbours in an alphabet differ.
+LETTERS = 64
+#: Words of up to so many letters are also joined with their neighbours of that kind.
+SHORT_WORDS = (1, 2)
 #: Longer words are scored in overlapping windows of this many letters.
 WINDOW = 16
 #: At most this many toxic and as many clean labelled documents are drawn for training.
@@ -49,18 +53,52 @@ def _subsequences(length: int) -> tuple[np.ndarray, np.ndarray]:
     return places, weights / np.sqrt((weights**2).sum()) if len(weights) else weights
 
 
-def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+class _Symbols(dict[int, int]):
+    """The symbol of each letter by its code; every symbol fits one byte."""
+
+    def __missing__(self, code: int) -> int:
+        self[code] = code if ord("a") <= code <= ord("z") else ord("a") + 26 + code % (LETTERS - 26)
+        return self[code]
+
+
+_SYMBOLS = _Symbols()
+
+
+def _join_short(owner: np.ndarray, numbers: np.ndarray, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
+    """The same with every run of short words added as a word of its own."""
+    lengths = np.fromiter(map(len, words), np.int64, len(words))[numbers]
+    known, owners, added = {w: i for i, w in enumerate(words)}, [], []
+    for most in SHORT_WORDS:
+        short = lengths <= most
+        starts = np.flatnonzero(np.concatenate([[True], (short[1:] != short[:-1]) | (owner[1:] != owner[:-1])])[: len(short)])
+        ends = np.append(starts[1:], len(short))[: len(starts)]
+        runs = short[starts] & (ends - starts > 1)
+        for a, b in zip(starts[runs].tolist(), ends[runs].tolist()):
+            owners.append(owner[a])
+            added.append(known.setdefault(b"".join([words[k] for k in numbers[a:b]]), len(known)))
+    return np.append(owner, np.array(owners, np.int64)), np.append(numbers, np.array(added, np.int64)), list(known)
+
+
+def words_of(texts: pa.Array, joined: bool = True) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
     """Each text's words as numbers (owner and number of every word), and the distinct words as plain letters.
 
-    Letters are in lower case without accents, ``{`` stands for one outside a to
-    z, and other characters are left out.
+    Letters are in lower case without accents, those outside a to z have symbols
+    above ``z``, and other characters are left out. With ``joined``, runs of short
+    words follow as words of their own.
     """
     split = pc.utf8_split_whitespace(texts)
     coded = split.flatten().dictionary_encode()
     plain = pc.replace_substring_regex(pc.utf8_normalize(pc.utf8_lower(coded.dictionary), "NFKD"), r"\P{L}", "")
-    folded = pc.replace_substring_regex(plain, "[^a-z]", "{").dictionary_encode()
+    folded = plain.dictionary_encode()
+    words = folded.dictionary.cast(pa.binary()).to_pylist()
+    for i in np.flatnonzero(pc.match_substring_regex(folded.dictionary, "[^a-z]").to_numpy(zero_copy_only=False)):
+        words[i] = folded.dictionary[i].as_py().translate(_SYMBOLS).encode("latin-1")
+    # Different words may have the same symbols.
+    places = {w: i for i, w in enumerate(dict.fromkeys(words))}
+    place = np.array([places[w] for w in words], np.int64)
     owner = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
-    return owner, folded.indices.to_numpy()[coded.indices.to_numpy()], folded.dictionary.cast(pa.binary()).to_pylist()
+    numbers = place[folded.indices.to_numpy()[coded.indices.to_numpy()]]
+    return _join_short(owner, numbers, list(places)) if joined else (owner, numbers, list(places))
 
 
 def _by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -84,6 +122,17 @@ def features(words: list[bytes]) -> np.ndarray:
     return table
 
 
+def _likeness(words: list[bytes], landmarks: np.ndarray) -> np.ndarray:
+    """Kernel values of words with landmarks, given as one column of weights each."""
+    table = np.zeros((len(words), landmarks.shape[1]), np.float32)
+    for which, letters in _by_length(words):
+        value = np.zeros((len(which), landmarks.shape[1]), np.float32)
+        for (i, j, k), weight in zip(*_subsequences(len(letters))):
+            value += np.float32(weight) * landmarks[(letters[i] * LETTERS + letters[j]) * LETTERS + letters[k]]
+        np.add.at(table, which, value)
+    return table
+
+
 @dataclass
 class Model:
     """One weight per subsequence, and the line from a worst word's score to log-odds."""
@@ -132,7 +181,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     """Learn from whole texts and their labels (0 or 1). Without both labels, nothing is toxic."""
     if not 0 < toxic.sum() < len(toxic):
         return Model(np.zeros(LETTERS**3), 0.0, -30.0 if not toxic.any() else 30.0)
-    owner, numbers, words = words_of(pa.array(texts, pa.string()))
+    # Reasons are sought among the words as written; joined ones are only scored.
+    owner, numbers, words = words_of(pa.array(texts, pa.string()), joined=False)
     held = np.unique(np.stack([owner, numbers]), axis=1)
     in_toxic = np.bincount(held[1][toxic[held[0]] == 1], minlength=len(words))
     in_clean = np.bincount(held[1][toxic[held[0]] == 0], minlength=len(words))
@@ -148,7 +198,8 @@ def fit(texts: list[str], toxic: np.ndarray) -> Model:
     landmarks = features([words[i] for i in marks])
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     root = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    to_features = lambda chosen: np.concatenate([features([words[i] for i in chosen[at : at + 500]]) @ landmarks.T for at in range(0, len(chosen), 500)]) @ root
+    columns = np.ascontiguousarray(landmarks.T)
+    to_features = lambda chosen: np.concatenate([_likeness([words[i] for i in chosen[at : at + 500]], columns) for at in range(0, len(chosen), 500)]) @ root
 
     hard = clean_words[:4000]
     least = 4.0

@@ -75,6 +75,17 @@ def test_insults_with_inserted_letters_are_toxic():
     assert (toxicity.fit(clean, np.zeros(120, int)).score(pa.array(clean)) < 0.5).all()
 
 
+def test_insults_with_spaces_or_in_other_scripts_are_toxic():
+    # Made up for the test.
+    rng = np.random.default_rng(2)
+    word = lambda: "".join(rng.choice(["an", "the", "ou", "re", "ti", "sh", "на", "сто", "ре"], 3))
+    clean = [" ".join([word() for _ in range(30)] + ["is", "it", "a", "b"]) for _ in range(120)]
+    toxic = [t + " " + i for t, i in zip(clean[:60], ["dimwit", "балбес"] * 30)]
+    model = toxicity.fit(toxic + clean[60:], np.array([1] * 60 + [0] * 60))
+    scores = model.score(pa.array([clean[0] + " d i m w i t", "so di mw it", clean[1] + " б а л б е с", "the балбес", clean[2], "the сторена", "i o u a b", "", "a"]))
+    assert (scores >= 0.5).tolist() == [True] * 4 + [False] * 5
+
+
 def test_personal_data_is_found_and_masked(spark):
     rows = [(1, "mail a@b.c_d@e.f é 12.34.56.78 or 999.1.1.1", "s"), (2, "4111 1111 1111 1111, +31 (0)20-1234567", None), (3, None, None), (None, "9" * 20000, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
