@@ -132,10 +132,14 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 best matches, by inner product of whole-number vectors, for every twentieth vector."""
+def whole_vectors(table: DataFrame, scale: int) -> DataFrame:
+    """The embeddings with ``vector``: every component times ``scale``, rounded down; rows that are not finite go."""
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
-    table = spark.read.parquet(table_path(root, "embeddings"))
     valid = table.where(F.forall("embedding", lambda x: F.coalesce(finite(x), F.lit(False))))
-    vectors = valid.select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return valid.withColumn("vector", F.transform("embedding", lambda x: F.floor(scale * x.cast("double")))).drop("embedding")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches, by inner product of whole-number vectors, for every twentieth vector."""
+    vectors = whole_vectors(spark.read.parquet(table_path(root, "embeddings")), 64).select("vec_id", "vector")
     return nearest.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
