@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matwise.llm import byte_pairs, language, near_copies, nearest, packing, privacy, quality, token_files, toxicity
+from matwise.llm import byte_pairs, language, near_copies, nearest, packing, privacy, quality, shared_phrases, token_files, toxicity
 from matwise.llm.storage import new_folder, read_texts, share, written
 from matwise.llm.vocabulary import library_encoder, read_definition, text_ids
 from matwise.sources.tables import table_path
@@ -93,6 +93,11 @@ def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def shared_phrase_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents that share at least 85% of their phrases of four words."""
+    return shared_phrases.group_documents(read_texts(spark, root), size=4, percent=85)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Measure every document, judge it and its host, and say which documents stay."""
     docs = read_texts(spark, root, "source")
