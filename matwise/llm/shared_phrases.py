@@ -4,15 +4,15 @@ A document's set holds its different runs of a few words as 64-bit hashes. Two
 documents are linked when enough of their joint phrases are common to both.
 
 1. Documents with equal sets become one set.
-2. A set linked to another must share one of its rarest phrases with it: as many as may
-   differ, and one more. These are its *leading* phrases. Phrases common in a sample count as the
+2. The *leading* phrases of a set are its rarest: as many as may be missing from a linked set, and
+   ``SHARED`` more. So linked sets share ``SHARED`` of them. Phrases common in a sample count as the
    least rare, so passages that many documents quote lead only where little else is there.
-3. Of the sets led by the same phrase, the first is compared with the others. Those linked to it form its
-   group; any other set is a group by itself.
-4. The phrase-group matrix tells which groups a phrase leads to. A set asks the groups its leading phrases name,
-   unless links connect them already. A group stores the union of its sets' phrases.
-   Only where this union holds enough of the set's phrases is the group opened and the set compared with
-   its members.
+3. Of the sets that a phrase leads, the first is compared with those it shares enough leading
+   phrases with. Those linked to it form its group; any other set is a group by itself.
+4. The phrase-group matrix holds the groups that each phrase leads to. Counting its entries tells how far a
+   set overlaps with a group. Where that may suffice, and no links connect them yet, the union of the
+   group's phrases bounds how many it can share with the set. Only groups whose union holds
+   enough are opened, and the set is compared with their members.
 
 Links of steps 3 and 4 connect whatever all links connect.
 """
@@ -35,6 +35,8 @@ SAMPLED = 16
 #: Phrases found in this many sampled sets are common; at most ``COMMON`` of them are kept (8 MB).
 OFTEN = 4
 COMMON = 1 << 20
+#: Leading phrases that linked sets have in common at least (fewer for sets of a few phrases).
+SHARED = 8
 #: Sets of one group that are stored and opened together.
 MEMBERS = 64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -58,11 +60,12 @@ def phrases(text: bytes, size: int) -> np.ndarray:
 
 
 def leading(phrases: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest phrases of a set, one more than may be missing from a linked set.
+    """The rarest phrases of a set: as many as a linked set may lack, and ``SHARED`` more.
 
     Phrases that are not ``common`` come first, by hash, then the common ones by ``rank``.
     """
-    count = len(phrases) + percent * len(phrases) // -100 + 1 if len(phrases) else 0
+    least_common = -(-percent * len(phrases) // 100)
+    count = len(phrases) - least_common + min(SHARED, least_common)
     if not len(common):
         return phrases[:count]
     at = np.minimum(np.searchsorted(common, phrases), len(common) - 1)
@@ -72,7 +75,7 @@ def leading(phrases: np.ndarray, common: np.ndarray, rank: np.ndarray, percent:
 def _common_phrases(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of common phrases, sorted, and their ranks from rare to frequent."""
     chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(SAMPLED)) == 0)
-    sets = phrase_sets(chosen, size).where("set IS NOT NULL").groupBy("set").agg(F.first("phrases").alias("phrases"))
+    sets = phrase_sets(chosen.select("text").distinct(), size)
     counts = sets.select(F.explode("phrases").alias("phrase")).groupBy("phrase").agg(F.count("*").alias("n")).where(F.col("n") >= OFTEN)
     counts = written(counts, "common-phrases")
     least, kept = OFTEN, 0
@@ -89,49 +92,89 @@ def _common_phrases(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]
     return common[order], rank[order]
 
 
-def phrase_sets(docs: DataFrame, size: int, common: tuple[np.ndarray, np.ndarray] | None = None, percent: int = 0) -> DataFrame:
-    """``doc_id``, ``set`` (a hash of the whole set, null for empty ones), ``phrases`` and its ``leading`` ones."""
-    wanted = share(docs.sparkSession, (size, common, percent))
+def phrase_sets(texts: DataFrame, size: int) -> DataFrame:
+    """``set``, a hash of the whole set of phrases, and the ``phrases`` of each text that has a word."""
+    wanted = share(texts.sparkSession, size)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_intdigest
+        for batch in batches:
+            for part in slices(filled(batch["text"])):
+                found = [f for text in part if len(f := phrases(text.as_buffer().to_pybytes(), wanted.value))]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(map(_name, found), pa.int64()), _lists(found)], ["set", "phrases"])
+
+    return texts.select("text").mapInArrow(sets, "set bigint, phrases array<bigint>")
+
+
+def _name(phrases: np.ndarray) -> int | None:
+    from xxhash import xxh64_intdigest
+
+    return int(np.uint64(xxh64_intdigest(phrases.tobytes())).view(np.int64)) if len(phrases) else None
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    return pa.ListArray.from_arrays(np.cumsum([0, *map(len, arrays)], dtype=np.int32), pa.array(np.concatenate(arrays).view(np.int64)))
 
+
+def leading_phrases(docs: DataFrame, size: int, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``set`` (null without a word), its number of phrases ``n`` and its ``leading`` ones."""
+    wanted = share(docs.sparkSession, (size, common, percent))
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, common, percent = wanted.value
         for batch in batches:
             at = 0
             for part in slices(filled(batch["text"])):
                 found = [phrases(text.as_buffer().to_pybytes(), size) for text in part]
-                first = [leading(f, *common, percent) if common else f[:0] for f in found]
-                lists = lambda arrays: pa.ListArray.from_arrays(
-                    np.cumsum([0, *map(len, arrays)], dtype=np.int32), pa.array(np.concatenate(arrays).view(np.int64))
-                )
-                name = [int(np.uint64(xxh64_intdigest(f.tobytes())).view(np.int64)) if len(f) else None for f in found]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(at, len(part)), pa.array(name, pa.int64()), lists(found), lists(first)], ["doc_id", "set", "phrases", "leading"]
+                    [
+                        batch["doc_id"].slice(at, len(part)), batch["text_hash"].slice(at, len(part)), pa.array(map(_name, found), pa.int64()),
+                        pa.array(map(len, found), pa.int64()), _lists([leading(f, *common, percent) for f in found]),
+                    ], ["doc_id", "text_hash", "set", "n", "leading"],
                 )
                 at += len(part)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(sets, f"doc_id {kind}, set bigint, phrases array<bigint>, leading array<bigint>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        lead, f"doc_id {kind}, text_hash bigint, set bigint, n bigint, leading array<bigint>"
+    )
+
+
+def _needed(n: str, percent: int) -> Column:
+    """How many leading phrases a set of ``n`` phrases shares with any set linked to it."""
+    return F.least(F.lit(SHARED), F.ceil(percent * F.col(n) / 100))
+
+
+class _Texts:
+    """The phrases of chosen sets, taken from their texts once more instead of being kept for all."""
+
+    def __init__(self, docs: DataFrame, sets: DataFrame, size: int):
+        self.docs, self.sets, self.size = docs, sets, size
+
+    def phrases(self, chosen: DataFrame) -> DataFrame:
+        """``set`` and ``phrases`` of every ``set`` in ``chosen``."""
+        hashes = self.sets.join(chosen.select("set").distinct(), "set", "left_semi").select("text_hash").distinct()
+        texts = self.docs.select("text", F.xxhash64("text").alias("text_hash")).join(hashes, "text_hash", "left_semi").select("text").distinct()
+        return written(phrase_sets(texts, self.size).dropDuplicates(["set"]), "compared-sets")
 
 
-def _linked(a: str, b: str, percent: int) -> Column:
+def _linked(a: str, b: str | Column, percent: int) -> Column:
     """Whether the phrases common to two arrays are at least ``percent`` of all."""
     shared = F.size(F.array_intersect(a, b))
     return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
 
-def _links_to_first(leads: DataFrame, stored: DataFrame, percent: int) -> DataFrame:
-    """Links from sets to the first set of like size that the same phrase leads to, as ``a``, ``b``."""
-    like = F.floor(F.log(F.col("n").cast("double")) / -float(np.log(percent / 100))).alias("like") if percent < 100 else F.col("n").alias("like")
-    leads = leads.select("*", like)
-    firsts = leads.groupBy("phrase", "like").agg(F.min("set").alias("first"), F.count("*").alias("led")).where("led > 1")
-    pairs = leads.join(firsts, ["phrase", "like"]).where("set <> first").select("set", "first").distinct()
-    both = pairs.join(stored, "set").join(stored.select(F.col("set").alias("first"), F.col("phrases").alias("of_first")), "first")
+def _links_to_first(leads: DataFrame, texts: _Texts, percent: int) -> DataFrame:
+    """Links from sets to the first set that the same phrases lead to, as ``a``, ``b``."""
+    firsts = leads.groupBy("phrase").agg(F.min("set").alias("first"))
+    counted = leads.join(firsts, "phrase").where("set <> first").groupBy("set", "first").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+    pairs = written(counted.where(F.col("shared") >= _needed("n", percent)).select("set", "first"), "pairs")
+    known = texts.phrases(pairs.select("set").union(pairs.select("first")))
+    both = pairs.join(known, "set").join(known.select(F.col("set").alias("first"), F.col("phrases").alias("of_first")), "first")
     return both.where(_linked("phrases", "of_first", percent)).select(F.col("set").alias("a"), F.col("first").alias("b"))
 
 
-def _links_between_groups(leads: DataFrame, stored: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+def _links_between_groups(leads: DataFrame, texts: _Texts, links: DataFrame, percent: int) -> DataFrame:
     """One link for each set and group that belong together but are not connected by ``links``."""
     roots = components(links).select(F.col("node").alias("set"), "root")
     groups = links.groupBy(F.col("a").alias("set")).agg(F.min("b").alias("group"))
@@ -142,22 +185,23 @@ def _links_between_groups(leads: DataFrame, stored: DataFrame, links: DataFrame,
     # Sets of smaller components ask the groups of larger ones, so under each phrase the largest component asks nothing.
     divided = placed.groupBy("phrase").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least <> most").select("phrase", "most")
     open_leads = placed.join(divided, "phrase")
-    matrix = open_leads.groupBy("phrase", "group", "place").agg(F.min("n").alias("smallest"), F.max("n").alias("largest"))
+    matrix = open_leads.select("phrase", "group", "place").distinct()
     asking = open_leads.where("place <> most").select("phrase", "set", "n", F.col("place").alias("own"))
+    overlap = asking.join(matrix, "phrase").where(F.col("own") < F.col("place")).groupBy("set", "group").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+    members = placed.select("set", "n", "group").distinct()
+    ranges = members.groupBy("group").agg(F.min("n").alias("smallest"), F.max("n").alias("largest"), F.ceil(F.count("*") / MEMBERS).alias("parts"))
     can_hold = (100 * F.col("largest") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("smallest"))
-    asked = written(asking.join(matrix, "phrase").where((F.col("own") < F.col("place")) & can_hold).select("set", "group").distinct(), "asked")
+    enough = F.col("shared") >= F.least(_needed("n", percent), _needed("smallest", percent))
+    asked = written(overlap.join(ranges, "group").where(can_hold & enough).select("set", "group", "parts"), "asked")
 
-    members = placed.select("set", "n", "group").distinct().join(asked.select("group").distinct(), "group", "left_semi")
-    parts = members.groupBy("group").agg(F.ceil(F.count("*") / MEMBERS).alias("parts"))
-    dealt = members.join(parts, "group").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")))
-    matched = dealt.join(stored, "set").groupBy("group", "part").agg(F.collect_list(F.struct("set", "phrases")).alias("members"))
+    dealt = members.join(asked.select("group", "parts").distinct(), "group").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")))
+    known = texts.phrases(dealt.select("set").union(asked.select("set")))
+    matched = dealt.join(known, "set").groupBy("group", "part").agg(F.collect_list(F.struct("set", "phrases")).alias("members"))
     unions = matched.withColumn("union", F.array_distinct(F.flatten("members.phrases")))
-    tried = asked.join(stored, "set").join(unions, "group")
+    tried = asked.join(known, "set").join(unions, "group")
     opens = 100 * F.size(F.array_intersect("phrases", "union")) >= percent * F.size("phrases")
-    shared = lambda m: F.size(F.array_intersect("phrases", m["phrases"]))
-    near = lambda m: 100 * shared(m) >= percent * (F.size("phrases") + F.size(m["phrases"]) - shared(m))
-    found = tried.select("set", F.when(opens, F.get(F.filter("members", near), F.lit(0))["set"]).alias("b"))
-    return found.where("b IS NOT NULL").select(F.col("set").alias("a"), "b")
+    near = F.filter("members", lambda m: _linked("phrases", m["phrases"], percent))
+    return tried.select(F.col("set").alias("a"), F.when(opens, F.get(near, F.lit(0))["set"]).alias("b")).where("b IS NOT NULL")
 
 
 def group_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -170,18 +214,16 @@ def group_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must lie above 0 and at most at 100")
-    table = written(phrase_sets(docs, size, _common_phrases(docs, size), percent), "phrase-sets")
-    sets = table.where("set IS NOT NULL")
-    once = sets.groupBy("set").agg(F.first(F.size("phrases")).alias("n"), F.first("leading").alias("leading"))
+    table = written(leading_phrases(docs, size, _common_phrases(docs, size), percent), "leading-phrases")
+    once = table.where("set IS NOT NULL").groupBy("set").agg(F.first(F.struct("n", "leading")).alias("first")).select("set", "first.*")
     leads = once.select("set", "n", F.explode("leading").alias("phrase"))
-    shared = leads.groupBy("phrase").agg(F.count("*").alias("led")).where("led > 1").select("phrase")
-    leads = written(leads.join(shared, "phrase"), "leading-phrases")
-    stored = sets.join(leads.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.first("phrases").alias("phrases"))
-    stored = written(stored, "compared-sets")
-    links = written(_links_to_first(leads, stored, percent), "links")
-    links = links.unionByName(written(_links_between_groups(leads, stored, links, percent), "links"))
+    several = leads.groupBy("phrase").agg(F.count("*").alias("led")).where("led > 1").select("phrase")
+    leads = written(leads.join(several, "phrase"), "shared-phrases")
+    texts = _Texts(docs, table.select("set", "text_hash").where("set IS NOT NULL").groupBy("set").agg(F.min("text_hash").alias("text_hash")), size)
+    links = written(_links_to_first(leads, texts, percent), "links")
+    links = links.unionByName(written(_links_between_groups(leads, texts, links, percent), "links"))
     roots = components(links).select(F.col("node").alias("set"), "root")
-    documents = table.select("doc_id", "set", F.size("phrases").cast("long").alias("n_shingles"))
+    documents = table.select("doc_id", "set", F.col("n").alias("n_shingles"))
     rooted = documents.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
     named = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     grouped = rooted.join(named, "root", "left")
