@@ -23,8 +23,10 @@ DATA_BLOCK = 16_384
 QUERY_BLOCK = 4_096
 LEAF = 256
 CHILDREN = 8
-#: Products below this are exact in double precision.
+#: Products below this are exact in double precision; longer vectors are multiplied as 64-bit integers.
 _EXACT = 2.0**53
+#: The score of a place that no candidate has taken.
+_NONE = np.iinfo(np.int64).min + 1
 
 
 @dataclass
@@ -40,7 +42,7 @@ class Node:
 def cover_tree(vectors: np.ndarray, rows: np.ndarray) -> Node:
     """The tree over some rows; equal vectors end in one leaf."""
     own = vectors[rows]
-    centre = own[0]
+    centre = own[0].astype(np.float64)
     distance = np.linalg.norm(own - centre, axis=1)
     node = Node(rows, centre, float(distance.max()))
     if len(rows) > LEAF and node.radius > 0:
@@ -59,24 +61,24 @@ def cover_tree(vectors: np.ndarray, rows: np.ndarray) -> Node:
 def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of each query's k best rows with another id; equal scores go to smaller ids.
 
-    Vectors hold whole numbers. Places beyond the last candidate have id -1 and score -inf.
+    Vectors hold whole numbers. Places beyond the last candidate have id -1 and the least score.
     """
-    scores, ids = np.full((len(queries), k), -np.inf), np.full((len(queries), k), -1, np.int64)
+    scores, ids = np.full((len(queries), k), _NONE), np.full((len(queries), k), -1, np.int64)
     reach = lambda q, x: q.centre @ x.centre + np.linalg.norm(q.centre) * x.radius + np.linalg.norm(x.centre) * q.radius + q.radius * x.radius
     stack = [(np.inf, cover_tree(queries, np.arange(len(queries))), cover_tree(data, np.arange(len(data))))]
     while stack:
         most, q, x = stack.pop()
         worst = scores[q.rows, -1]
-        if most * (1 + 1e-9) + 1e-6 < worst.min():
+        if most + abs(most) * 1e-9 + 1e-6 < worst.min():
             continue
         if q.children and (not x.children or q.radius >= x.radius):
             pairs = [(c, x) for c in q.children]
         elif x.children:
             pairs = [(q, c) for c in x.children]
         else:
-            found = queries[q.rows] @ data[x.rows].T
-            found[query_ids[q.rows][:, None] == data_ids[x.rows]] = -np.inf
-            better = (found >= worst[:, None]) & (found > -np.inf)
+            found = (queries[q.rows] @ data[x.rows].T).astype(np.int64)
+            found[query_ids[q.rows][:, None] == data_ids[x.rows]] = _NONE
+            better = (found >= worst[:, None]) & (found > _NONE)
             some, near = np.flatnonzero(better.any(axis=1)), np.flatnonzero(better.any(axis=0))
             if len(some):
                 rows = q.rows[some]
@@ -86,7 +88,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, data_id
                 scores[rows], ids[rows] = np.take_along_axis(all_scores, best, 1), np.take_along_axis(all_ids, best, 1)
             continue
         stack += sorted(((reach(a, b), a, b) for a, b in pairs), key=lambda p: p[0])  # the most promising is next
-    ids[scores == -np.inf] = -1
+    ids[scores == _NONE] = -1
     return scores, ids
 
 
@@ -95,7 +97,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``vector`` (array of bigint). Rows where either is null
     take no part, an id that repeats counts once (its least vector), and only vectors of
-    one length are compared. Products must stay below 2^53.
+    one length are compared. Scores must fit 62 bits.
     """
     known = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & (F.size("vector") > 0))
     rows = written(known.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("is_query", is_query), "vectors")
@@ -110,14 +112,17 @@ def top_k(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
 
     def search_blocks(table: pa.Table) -> pa.Table:
         ids, asks = table["vec_id"].to_numpy(), table["asks"].to_numpy()
-        numbers = table["vector"].combine_chunks().flatten().to_numpy().astype(np.float64).reshape(len(ids), -1)
+        numbers = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
         if not asks.any() or asks.all():
             return schema.empty_table()
-        if (np.linalg.norm(numbers, axis=1).max()) ** 2 >= _EXACT:
-            raise ValueError("vectors are too long for exact products")
+        longest = np.linalg.norm(numbers.astype(np.float64), axis=1).max() ** 2
+        if longest >= 2.0**62:
+            raise ValueError("vectors are too long for scores of 64 bits")
+        if longest < _EXACT:
+            numbers = numbers.astype(np.float64)
         scores, found = search(numbers[asks], ids[asks], numbers[~asks], ids[~asks], best.value)
-        real = found >= 0 if ids.min() >= 0 else scores > -np.inf
-        return pa.table([np.repeat(ids[asks], real.sum(axis=1)), found[real], scores[real].astype(np.int64)], schema=schema)
+        real = found >= 0 if ids.min() >= 0 else scores > _NONE
+        return pa.table([np.repeat(ids[asks], real.sum(axis=1)), found[real], scores[real]], schema=schema)
 
     schema = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
     found = data.unionByName(queries).groupBy("d", "q", "length").applyInArrow(search_blocks, "query_id bigint, vec_id bigint, score bigint")

@@ -9,6 +9,7 @@ order, no white space, so equal exchanges are equal strings.
 from __future__ import annotations
 
 import json
+import re
 from typing import Any
 
 import pyarrow as pa
@@ -23,24 +24,46 @@ _TYPES: dict[str, tuple[type, ...]] = {
 }
 
 
+def _is(value: Any, kind: str) -> bool:
+    return isinstance(value, _TYPES.get(kind, (object,))) and (not isinstance(value, bool) or kind not in ("integer", "number"))
+
+
+def value_errors(path: str, value: Any, schema: dict[str, Any]) -> list[str]:
+    """What is wrong with a value: its type (one, several or any), ``enum``, and its own ``properties`` or ``items``."""
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_is(value, kind) for kind in kinds):
+        return [f"{path} is no {' or '.join(kinds)}"]
+    if "enum" in schema and not any(value == known and isinstance(value, bool) == isinstance(known, bool) for known in schema["enum"]):
+        return [f"{path} is none of the allowed values"]
+    errors = []
+    if isinstance(value, dict) and ("properties" in schema or "required" in schema):
+        inside = f"{path}." if path else ""
+        known = schema.get("properties", {})
+        errors += [f"missing {inside}{k}" for k in schema.get("required", []) if k not in value]
+        for k, v in sorted(value.items()):
+            errors += value_errors(f"{inside}{k}", v, known[k]) if k in known else [f"unexpected {inside}{k}"]
+    if isinstance(value, list) and isinstance(schema.get("items"), dict):
+        errors += [e for i, v in enumerate(value) for e in value_errors(f"{path}[{i}]", v, schema["items"])]
+    return errors
+
+
 def argument_errors(arguments: Any, schema: dict[str, Any] | None) -> list[str]:
-    """What is wrong with a call's arguments; ``schema`` has ``properties`` with types, and ``required``."""
+    """What is wrong with a call's arguments by the tool's JSON schema."""
     if schema is None:
         return ["unknown tool"]
     if not isinstance(arguments, dict):
         return ["arguments are no object"]
-    known = schema.get("properties", {})
-    errors = [f"missing {k}" for k in schema.get("required", []) if k not in arguments]
-    for k, v in sorted(arguments.items()):
-        if k not in known:
-            errors.append(f"unexpected {k}")
-        elif not isinstance(v, _TYPES[known[k]["type"]]) or isinstance(v, bool) and known[k]["type"] != "boolean":
-            errors.append(f"{k} is no {known[k]['type']}")
-    return errors
+    return value_errors("", arguments, {"properties": {}, **schema})
+
+
+def _escaped(text: str) -> str:
+    """Halves of a character pair, which JSON may name but no text can hold, stay escaped."""
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
 
 
 def canonical(value: Any) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return _escaped(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False))
 
 
 def depths(calls: DataFrame) -> DataFrame:
@@ -101,9 +124,9 @@ def link(calls: DataFrame, results: DataFrame, schemas: dict[str, dict[str, Any]
             try:
                 given = json.loads(told or "{}") if is_call else None
                 errors = argument_errors(given, shared.value.get(name)) if is_call else ["result without its call"]
-            except ValueError:
+            except (ValueError, RecursionError):
                 given, errors = told, ["arguments are no JSON"]
-            rows.append({"errors": errors, "exchange": canonical({"id": call_id, "name": name, "arguments": given, "result": content})})
+            rows.append({"errors": list(map(_escaped, errors)), "exchange": canonical({"id": call_id, "name": name, "arguments": given, "result": content})})
         return pa.array(rows, pa.struct([("errors", pa.list_(pa.string())), ("exchange", pa.string())]))
 
     linked = asked.join(ids, "key").join(depths(asked), "key").select(

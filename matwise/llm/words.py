@@ -25,7 +25,8 @@ _MARKS = ".,;:!?"
 _SPACE_RUN = r" [\s\x0B\x{1C}-\x{1F}\x{85}\p{Z}]"
 _CUT = re.compile(r" (?=\S)")
 #: Further places where no merge crosses: between a letter and a mark, and around a lone line break.
-_INNER_CUT = re.compile(rf"(?<=[^\W\d_])(?=[{_MARKS}])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
+#: In lower case, İ ends in a combining dot, which belongs together with a mark after it.
+_INNER_CUT = re.compile(rf"(?<=[^\W\d_İ])(?=[{_MARKS}])|(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)")
 
 
 def filled(texts: pa.Array) -> pa.Array:
@@ -112,7 +113,7 @@ class WordwiseEncoder:
         codes[bounds[:-1]] = len(coded.dictionary) + which
         words = pa.concat_arrays([pc.binary_join_element_wise(" ", coded.dictionary, ""), coded.dictionary.take(pa.array(first))])
         stems = pc.utf8_rtrim(words, characters=_MARKS)
-        stems = pc.if_else(pc.match_substring_regex(stems, r"\p{L}$"), stems, words)
+        stems = pc.if_else(pc.match_substring_regex(stems, r"[^\P{L}İ]$"), stems, words)
         marked = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
         tails = pc.if_else(marked, pc.replace_substring_regex(words, f"(?s)^.*[^{_MARKS}]", ""), "")
         pieces = pa.concat_arrays([stems, tails]).dictionary_encode()

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from matwise.llm import nearest, tool_calls
@@ -19,6 +20,31 @@ def test_top_k_equals_brute_force_with_ties():
         assert f.tolist() == ids[order].tolist() and s.tolist() == products[order].tolist()
 
 
+@pytest.mark.parametrize("size", [1, 2**20, 2**28])
+def test_top_k_keeps_ties_below_zero_and_exact_scores(spark, size):
+    """All scores are negative and tied in groups; the largest exceed 53 bits."""
+    rows = [(i, [size, size + i % 2]) if i == 77 else (i, [-size, -size - i % 3]) for i in range(600)]
+    found = nearest.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 77, 20).collect()
+    own = dict(rows)[77]
+    scores = sorted((-(own[0] * v[0] + own[1] * v[1]), i) for i, v in rows if i != 77)[:20]
+    assert [(r["rank"], r.vec_id, r.score) for r in sorted(found, key=lambda r: r["rank"])] == [(n, i, -s) for n, (s, i) in enumerate(scores, 1)]
+
+
+def test_arguments_against_schemas():
+    schema = {
+        "properties": {
+            "id": {"type": ["integer", "null"]}, "any": {}, "unit": {"enum": ["kg", "g"]},
+            "who": {"type": "object", "properties": {"name": {"type": "string"}}, "required": ["name"]}, "sizes": {"type": "array", "items": {"type": "number"}},
+        }, "required": ["id"],
+    }
+    errors = lambda **arguments: tool_calls.argument_errors(arguments, schema)
+    assert errors(id=None, any=[1], unit="kg", who={"name": "x"}, sizes=[1, 2.5]) == []
+    assert errors(id="1", unit="lb", who={}, sizes=[1, "2", True], more=1) == [
+        "id is no integer or null", "unexpected more", "sizes[1] is no number", "sizes[2] is no number", "unit is none of the allowed values", "missing who.name",
+    ]
+    assert tool_calls.canonical({"a": "\ud800é"}) == '{"a":"\\ud800é"}'
+
+
 def test_few_and_missing_vectors(spark):
     rows = [(0, [1, 2]), (1, [3, 4]), (2, None), (None, [1, 1]), (3, [5]), (1, [3, 4])]
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>")

@@ -12,7 +12,7 @@ from matwise.llm.vocabulary import read_definition
 
 # Made up for the test: odd spaces, special tokens, accents, long runs and no text at all.
 TEXTS = [
-    None, "", " ", "a  b   c\n\n d", "  lead", "trail  ", "it's <|endoftext|> we'll<|endoftext|>. ok", "naïve — “q” 12,345.67!?",
+    None, "", " ", "a  b   c\n\n d", "  lead", "trail  ", "it's <|endoftext|> we'll<|endoftext|>. ok", "naïve — “q” 12,345.67!?", "BİLGİ. xİ, İ\nİ;; İ",
     "日本語 テスト", "a" * 3000 + " " + "😀" * 50, "é́ É İΣ ΑΣ.", "\t \n x", "The cat sat.\nThe Cat, sat!", "The cat sat.\nThe Cat, sat!",
 ]
 
