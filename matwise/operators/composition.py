@@ -54,13 +54,18 @@ def resolve_aliases(names: DataFrame, aliases: DataFrame) -> DataFrame:
     )
 
 
-def _mark_recognized(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
+def mark_recognized(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
     known = lookup(vocabulary.select(F.col("material").alias("_known")).distinct())
     return resolved.join(known, resolved["resolved"] == known["_known"], "left").withColumn(
         "recognized", F.col("_known").isNotNull()
     ).drop("_known")
 
 
+def mark_fragments(texts: DataFrame, aliases: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Every fragment of each text with its name, percent and whether it is ``recognized``."""
+    return mark_recognized(resolve_aliases(normalize_material_names(tokenize_compositions(texts)), aliases), vocabulary)
+
+
 def recognize_materials(resolved: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Fragments whose resolved name is a known material; a missing percent becomes 100."""
     known = lookup(vocabulary.select(F.col("material").alias("_known")).distinct())
@@ -102,7 +107,7 @@ def parse_records(
     run without any shuffle.
     """
     keys = records.columns
-    fragments = _mark_recognized(
+    fragments = mark_recognized(
         resolve_aliases(normalize_material_names(_record_fragments(records, text_col)), aliases), vocabulary
     )
     component = F.when(

@@ -1,117 +1,135 @@
-"""A lenient reader for composition texts the exact parser rejects.
-
-The exact parser needs each fragment to be exactly one known name. Real texts
-add adjectives (``100% biologisch katoen``), drop separators
-(``80% katoen 20% polyester``), label their parts
-(``buitenstof: 100% katoen; voering: 100% polyester``) or misspell names
-(``100% polyster``). The lenient reader:
-
-1. splits a text at ',', '/', ';' and between a percent and the next name
-   (after each '%' when the text ends with a percent, else before each percent);
-2. reads each segment's percent (digits, optional space, '%');
-3. finds the dictionary phrases (material names, aliases, one or two words)
-   occurring in the segment as whole words, plus spellings learned from the
-   data: unrecognised words within one edit of exactly one dictionary entry;
-4. keeps a segment when it names exactly one material.
-
-Everything is a Spark job over the distinct rejected texts; the lexicon is a
-small lookup joined on the phrase.
+"""A lenient reader for the composition fragments that the exact parser rejects.
+
+The exact parser needs a fragment to be one known name and nothing else. Real fragments add
+words (``40% biologisch wol``), leave out separators (``80% katoen 20% polyester``) or label
+their parts (``voering: 100% polyester``). The lenient reader:
+
+1. finds the percents and the known names of a fragment, longer names before shorter ones;
+2. cuts the fragment into parts, each a percent with its name in either order or one of them alone.
+   Of all cuts it takes the likeliest, found by dynamic programming from left to right;
+3. keeps the names that got a percent from 0 to 100.
+
+How likely each kind of part is, the reader learns from the fragments that the exact parser accepts
+(:func:`learn_parts`). A fragment in which a known name finds no percent is left alone, and so is one with a word that turns a
+material into something else, such as ``kunst`` or ``geen``.
+
+Every distinct fragment is read once, by built-in Spark expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+from math import log
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matwise.functions.joins import lookup
 from matwise.functions.text import ascii_fold
-from matwise.operators.suggest import fuzzy_suggestions
-
-# Texts ending in a percent ("katoen 80% polyester 20%") split after each '%';
-# others ("80% katoen 20% polyester", "boven: 80% katoen") before each percent.
-SPLIT_BEFORE_PERCENT = "[,/;]|\\s+(?=[0-9]+\\s*%)"
-SPLIT_AFTER_PERCENT = "[,/;]|(?<=%)\\s+"
-LENIENT_PERCENT = "([0-9]+)\\s*%"
-
-
-def segments(texts: DataFrame) -> DataFrame:
-    """One row per (text, seg) with the segment's percent and its words."""
-    percent_last = F.col("text").rlike("%\\s*$")
-    pattern = F.when(percent_last, F.lit(SPLIT_AFTER_PERCENT)).otherwise(F.lit(SPLIT_BEFORE_PERCENT))
-    segs = texts.select("text", F.posexplode(F.split(F.col("text"), pattern, -1)).alias("seg", "segment"))
-    words = F.split(F.trim(F.regexp_replace(ascii_fold(F.lower(F.col("segment"))), "[^a-z]+", " ")), " ")
-    return segs.select(
-        "text",
-        F.col("seg").cast("int").alias("seg"),
-        F.regexp_extract(F.col("segment"), LENIENT_PERCENT, 1).try_cast("bigint").alias("pct"),
-        F.filter(words, lambda w: w != "").alias("words"),
-    )
 
+#: A percent, or a word.
+_TOKEN = "[0-9]+\\s*%|[a-z]+"
+#: Words that make another material of the name beside them, or deny it.
+CHANGING_WORDS = ("faux", "fake", "free", "geen", "imitatie", "kunst", "look", "namaak", "nep", "niet", "no", "non", "not", "vrij", "without", "zonder")
 
-def phrases(segs: DataFrame) -> DataFrame:
-    """Every one- and two-word phrase of each segment."""
-    idx = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)))
-    two = F.transform(
-        F.filter(idx, lambda i: i < F.size("words")),
-        lambda i: F.concat_ws(" ", F.element_at("words", i), F.element_at("words", i + 1)),
-    )
-    return segs.select("text", "seg", "pct", F.explode(F.concat("words", two)).alias("phrase"))
 
+@dataclass(frozen=True)
+class PartCosts:
+    """Minus log-likelihood of each kind of part in a fragment."""
 
-def lexicon(vocabulary: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Phrase -> material from the dictionary: aliases first, then material names."""
-    a = aliases.join(vocabulary.select("material"), "material", "left_semi").select(
-        F.col("alias").alias("phrase"), "material", F.lit(0).alias("_rank")
-    )
-    m = vocabulary.select(F.col("material").alias("phrase"), "material", F.lit(1).alias("_rank"))
-    first = Window.partitionBy("phrase").orderBy("_rank")
-    return (
-        a.unionByName(m)
-        .withColumn("_n", F.row_number().over(first))
-        .where("_n = 1")
-        .select("phrase", "material", F.lit("dictionary").alias("method"))
-    )
+    percent_first: float = log(2)
+    name_first: float = log(2)
+    name_alone: float = log(100)
+    percent_alone: float = log(100)
 
 
-def learned_spellings(words: DataFrame, vocabulary: DataFrame, aliases: DataFrame, known: DataFrame) -> DataFrame:
-    """Unknown words within one edit of exactly one recognised material's name or alias."""
-    unknown = words.select(F.col("phrase").alias("name")).distinct().join(
-        known.select(F.col("phrase").alias("name")), "name", "left_anti"
-    )
-    sugg = fuzzy_suggestions(unknown, vocabulary, aliases).where(F.col("distance") == 1)
-    sugg = sugg.join(vocabulary.select(F.col("material").alias("target")), "target", "left_semi")
-    unique = sugg.groupBy("name").agg(F.countDistinct("target").alias("_k"), F.min("target").alias("material"))
-    return unique.where("_k = 1").select(F.col("name").alias("phrase"), "material", F.lit("learned_spelling").alias("method"))
+def learn_parts(fragments: DataFrame) -> PartCosts:
+    """Learn from marked fragments (``fragment``, ``recognized``) how percents and names stand together.
 
+    Each of the four kinds counts once more than seen, so none is impossible.
+    """
+    text, known = F.trim("fragment"), F.col("recognized")
+    starts, ends = text.rlike("^[0-9]+%"), text.rlike("[0-9]+%$")
+    seen = fragments.agg(
+        F.count_if(known & starts), F.count_if(known & ends & ~starts), F.count_if(known & ~text.contains("%")), F.count_if(text.rlike("^[0-9]+%$"))
+    ).first()
+    total = sum(seen) + len(seen)
+    return PartCosts(*[-log((n + 1) / total) for n in seen])
 
-def read_leniently(texts: DataFrame, vocabulary: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Components read leniently: one row per (text, seg) naming exactly one material.
 
-    Columns: text, pos (segment position), material, pct (100 when none is
-    written), method ('dictionary' or 'learned_spelling').
-    """
-    segs = segments(texts)
-    ph = phrases(segs)
-    known = lexicon(vocabulary, aliases)
-    single_words = ph.where(~F.col("phrase").contains(" "))
-    table = known.unionByName(learned_spellings(single_words, vocabulary, aliases, known))
-    hits = ph.join(lookup(table), "phrase")
-    per_seg = hits.groupBy("text", "seg", "pct").agg(
-        F.countDistinct("material").alias("_k"),
-        F.min("material").alias("material"),
-        F.max(F.when(F.col("method") == "learned_spelling", 1).otherwise(0)).alias("_learned"),
-    )
-    return per_seg.where("_k = 1").select(
-        "text",
-        F.col("seg").alias("pos"),
-        "material",
-        F.coalesce(F.col("pct"), F.lit(100).cast("bigint")).alias("pct"),
-        F.when(F.col("_learned") == 1, "learned_spelling").otherwise("dictionary").alias("method"),
-    )
+def _tokens(text: Column) -> Column:
+    return F.regexp_extract_all(ascii_fold(F.lower(text)), F.lit(_TOKEN), 0)
+
 
+def lexicon(vocabulary: DataFrame, aliases: DataFrame) -> DataFrame:
+    """``phrase``, ``material`` and ``words``: known names and aliases of known materials, aliases first, as words."""
+    names = vocabulary.select(F.col("material").alias("name"), "material", F.lit(1).alias("rank"))
+    known = aliases.join(vocabulary.select("material").distinct(), "material", "left_semi").select(F.col("alias").alias("name"), "material", F.lit(0).alias("rank"))
+    words = _tokens(F.col("name"))
+    entries = known.unionByName(names).select(F.array_join(words, " ").alias("phrase"), F.size(words).alias("words"), "rank", "material").where("words > 0")
+    return entries.groupBy("phrase", "words").agg(F.min(F.struct("rank", "material"))["material"].alias("material"))
+
+
+def _best_cut(items: Column, costs: PartCosts) -> Column:
+    """The names with their percents in the likeliest cut of a fragment's percents and names.
 
-def lenient_components(read: DataFrame) -> DataFrame:
-    """Per text, the leniently read components in segment order."""
-    return read.groupBy("text").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "material", "pct"))).alias("components")
+    Three cuts are carried along: one with nothing open, one whose last percent
+    waits for a name, and one whose last name waits for a percent.
+    """
+    found = "array<struct<pos:int,material:string,pct:bigint>>"
+    part = lambda cost, out, pos=F.lit(None), material=F.lit(None), pct=F.lit(None): F.struct(
+        cost.cast("double").alias("cost"), out.cast(found).alias("out"), pos.cast("int").alias("pos"), material.cast("string").alias("material"), pct.cast("bigint").alias("pct")
+    )
+    never = F.lit(1e300)
+    start = F.struct(part(F.lit(0.0), F.array()).alias("closed"), part(never, F.array()).alias("percent"), part(never, F.array()).alias("name"))
+
+    def closed(s: Column) -> Column:
+        """The cheapest cut once what waits is left alone."""
+        ended = [part(s["closed"]["cost"], s["closed"]["out"]), part(s["percent"]["cost"] + costs.percent_alone, s["percent"]["out"]), part(s["name"]["cost"] + costs.name_alone, s["name"]["out"])]
+        return F.array_min(F.array(*ended))
+
+    def step(s: Column, item: Column) -> Column:
+        before, out = closed(s), lambda side, pos, material, pct: F.concat(side["out"], F.array(F.struct(pos.alias("pos"), material.alias("material"), pct.alias("pct"))))
+        percent, name = s["percent"], s["name"]
+        with_percent = F.struct(
+            part(name["cost"] + costs.name_first, out(name, name["pos"], name["material"], item["pct"])).alias("closed"),
+            part(before["cost"], before["out"], pct=item["pct"]).alias("percent"),
+            part(never, F.array()).alias("name"),
+        )
+        with_name = F.struct(
+            part(percent["cost"] + costs.percent_first, out(percent, item["pos"], item["material"], percent["pct"])).alias("closed"),
+            part(never, F.array()).alias("percent"),
+            part(before["cost"], before["out"], item["pos"], item["material"]).alias("name"),
+        )
+        return F.when(item["material"].isNull(), with_percent).otherwise(with_name)
+
+    return F.aggregate(items, start, step, lambda s: closed(s)["out"])
+
+
+def read_fragments(fragments: DataFrame, vocabulary: DataFrame, aliases: DataFrame, costs: PartCosts = PartCosts()) -> DataFrame:
+    """``fragment`` and its ``found`` materials (array of pos, material, pct) for every distinct fragment that gives any."""
+    tokens = fragments.select("fragment").distinct().withColumn("tokens", _tokens(F.col("fragment")))
+    plain = tokens.where(F.exists("tokens", lambda t: t.endswith("%")) & ~F.arrays_overlap("tokens", F.array(*map(F.lit, CHANGING_WORDS))))
+    entries = lexicon(vocabulary, aliases)
+    longest = F.broadcast(entries.agg(F.coalesce(F.max("words"), F.lit(1)).alias("longest")))  # a single row
+    placed = plain.crossJoin(longest).select("fragment", "tokens", "longest", F.posexplode("tokens").alias("pos", "token"))
+    lengths = F.sequence(F.lit(1), F.least("longest", F.size("tokens") - F.col("pos")))
+    phrases = placed.select("fragment", "pos", "token", F.explode(lengths).alias("words"), "tokens").select(
+        "fragment", "pos", "token", "words", F.array_join(F.slice("tokens", F.col("pos") + 1, F.col("words")), " ").alias("phrase")
     )
+    hits = phrases.join(lookup(entries), ["phrase", "words"], "left").where("material IS NOT NULL OR (words = 1 AND token LIKE '%\\%')")
+    pct = F.regexp_extract("token", "[0-9]+", 0).try_cast("bigint")
+    item = F.struct("pos", "words", "material", F.when(F.col("material").isNull(), pct).alias("pct"))
+    items = hits.groupBy("fragment").agg(F.array_sort(F.collect_list(item)).alias("items"))
+    inside = lambda x, y: (y["words"] > x["words"]) & (y["pos"] <= x["pos"]) & (y["pos"] + y["words"] >= x["pos"] + x["words"])
+    items = items.withColumn("items", F.filter("items", lambda x: ~F.exists("items", lambda y: inside(x, y))))
+    cut = items.withColumn("found", _best_cut(F.col("items"), costs))
+    named = lambda column: F.array_distinct(F.array_compact(F.transform(column, lambda x: x["material"])))
+    complete = F.size(named("items")) == F.size(named("found"))
+    fits = F.filter("found", lambda x: x["pct"].between(0, 100))
+    return cut.where(complete).select("fragment", fits.alias("found")).where(F.size("found") > 0)
+
+
+def rejected_fragments(marked: DataFrame) -> DataFrame:
+    """Fragments with something in them that name no known material as they stand."""
+    return marked.where(~F.col("recognized") & (F.col("name") != ""))

@@ -13,7 +13,7 @@ turned into doubles only on output.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matwise.config import DEFAULT_SETTINGS, DeclarationSettings
@@ -81,6 +81,14 @@ MATCHED_VIEW = "matched_articles_view"
 UNMATCHED_VIEW = "non_matched_articles_view"
 
 
+def review_figures(spark: SparkSession) -> DataFrame:
+    """Rows, articles and despatched units per business model in each published view, read by name."""
+    views = [spark.table(name).withColumn("view_name", F.lit(name)) for name in (MATCHED_VIEW, UNMATCHED_VIEW)]
+    return views[0].unionByName(views[1]).groupBy("view_name", "business_model_desc").agg(
+        F.count("*").alias("n_rows"), F.countDistinct("article_id").alias("n_articles"), F.sum("net_despatch_qty").alias("net_despatch_qty")
+    )
+
+
 def publish_views(matched: DataFrame, unmatched: DataFrame) -> DataFrame:
     """Register the matched and unmatched rows as session views and read the matched one back.
 
@@ -234,18 +242,16 @@ def declaration_scope_filter(articles: DataFrame, categories: DataFrame, supplie
 
 
 def material_declaration_report(
-    components: DataFrame, categories: DataFrame, suppliers: DataFrame
+    components: DataFrame, categories: DataFrame, suppliers: DataFrame, apart: tuple[str, ...] = ()
 ) -> DataFrame:
     """Report B: kg per material, category, supplier, article, model, country and quantity, in scope.
 
     The scope only tests grouping keys, so it is applied before the aggregation.
+    Columns named ``apart`` keep several reports apart that are made in one go.
     """
     scoped = filter_scope(components, categories, suppliers)
-    return (
-        scoped.groupBy("Material", *DECLARATION_KEYS)
-        .agg(_sum_units())
-        .select("Material", *DECLARATION_KEYS, units_to_rounded_kg(F.col("weight_units")).alias("Total_Weight"))
-    )
+    keys = ["Material", *DECLARATION_KEYS, *apart]
+    return scoped.groupBy(*keys).agg(_sum_units()).select(*keys, units_to_rounded_kg(F.col("weight_units")).alias("Total_Weight"))
 
 
 def gross_line_weight(unmatched: DataFrame, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -8,6 +8,10 @@ change period, countries, business model or targets.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -284,11 +288,14 @@ def declaration_scope_filter(spark: SparkSession, root: str, settings: Declarati
 
 
 def _written(spark: SparkSession, root: str, name: str, report: DataFrame, settings: DeclarationSettings) -> DataFrame:
-    """The report's table for the period, written to the shared work folder and read back."""
+    """The report's table for the period, written to a new place in the shared work folder and read back.
+
+    Results of earlier calls stay readable; remove their folders when nobody needs them.
+    """
     from matwise.plans import runs
     from matwise.sources.workspace import catalog_key, job_dir
 
-    return runs.write_report(report, job_dir(spark, catalog_key(root), "reports", settings.state_tag), name, settings)
+    return runs.write_report(report, job_dir(spark, catalog_key(root), "reports", settings.state_tag, uuid.uuid4().hex), name, settings)
 
 
 def material_declaration_report(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -436,12 +443,70 @@ def article_weight_imputation(spark: SparkSession, root: str, settings: Declarat
 
 
 def composition_text_classifier(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Materials and percents read leniently from composition texts the exact parser rejects."""
-    from matwise.operators import lenient
+    """Materials and percents read leniently from the fragments that the exact parser rejects, also in half-read texts."""
+    p = DeclarationPipeline.load(spark, root, settings)
+    read = p.read_rejected(p.composition_texts).select("text", F.col("pos").cast("int").alias("fragment_pos"), F.inline("found"))
+    return read.select("text", "fragment_pos", "pos", "material", "pct")
+
+
+def lenient_material_declaration(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Report B, and apart from it the kilograms that the lenient reader recovers from rejected fragments."""
+    p = DeclarationPipeline.load(spark, root, settings)
+    columns = ["Material", *reports.DECLARATION_KEYS, "recovered", "Total_Weight"]
+    return p.lenient_report_b.select(*columns)
+
+
+def declaration_period_comparison(
+    spark: SparkSession,
+    root: str,
+    settings: DeclarationSettings = DEFAULT_SETTINGS,
+    before: tuple[dt.date, dt.date] = (dt.date(2025, 1, 1), dt.date(2025, 6, 30)),
+    after: tuple[dt.date, dt.date] = (dt.date(2025, 7, 1), dt.date(2025, 12, 31)),
+    loaded_before: dt.datetime = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc),
+) -> DataFrame:
+    """Change of declared kilograms between two periods, and since the sales feed stood as at a load time."""
+    from matwise.operators import comparison
+
+    p = DeclarationPipeline.load(spark, root, settings)
+    day = F.col("date_date")
+    in_period = day.between(settings.period_start, settings.period_end)
+    versions = {
+        "first_period": day.between(*before), "second_period": day.between(*after),
+        "first_run": in_period & (F.col("loaded_at") < F.lit(loaded_before)), "second_run": in_period,
+    }
+    start, end = min(before[0], after[0], settings.period_start), max(before[1], after[1], settings.period_end)
+    rows = sales.filter_countries(p.inputs.daily_sales, settings).where(day.between(start, end))
+    combined = p.combine(comparison.sum_versions(rows, versions))
+    components = reports.explode_components(reports.declaration_rows(combined, settings), settings)
+    report = reports.material_declaration_report(components, p.inputs.scope_categories, p.inputs.scope_suppliers, ("version",))
+    return comparison.compare_reports(report, {"period": ("first_period", "second_period"), "rerun": ("first_run", "second_run")})
+
+
+def declaration_error_impact(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Kilograms per material that each known kind of input error adds to or hides from Report B."""
+    from matwise.operators import comparison
 
     p = DeclarationPipeline.load(spark, root, settings)
-    rejected = p.parsed.where((F.size("components") == 0) & (F.col("text") != "")).select("text")
-    return lenient.read_leniently(rejected, p.inputs.material_names, p.inputs.material_aliases)
+    rows = sales.filter_period(p.inputs.daily_sales, settings)
+    return comparison.error_impact(p.inputs, p.article_materials_parsed, p.weights, rows, settings)
+
+
+def catalog_review_views(
+    spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS, names: dict[str, str] | None = None
+) -> DataFrame:
+    """Publish matched and unmatched article sales as session views; returns their figures, read by name.
+
+    Source tables are resolved by the catalog ``names`` given. Without them, the folder's
+    tables are first named in the session catalog.
+    """
+    from matwise.sources.tables import DeclarationInputs, register_tables
+    from matwise.sources.workspace import catalog_key
+
+    if names is None:
+        names = register_tables(spark, root, re.sub("[^A-Za-z0-9]", "_", f"matwise_{catalog_key(root)}_"))
+    p = DeclarationPipeline(DeclarationInputs.from_catalog(spark, names), settings)
+    reports.publish_views(p.matched, p.unmatched)
+    return reports.review_figures(spark)
 
 
 # -- approximate views -------------------------------------------------------------

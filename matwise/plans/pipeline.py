@@ -1,7 +1,8 @@
 """The declaration pipeline as one lazy composition of operators.
 
-Nothing here runs a Spark job: each property builds on the others and returns
-a DataFrame plan, which Catalyst optimises as a whole when an action runs.
+Each property builds on the others and returns a DataFrame plan, which Catalyst
+optimises as a whole when an action runs. Two small jobs run while plans are built: one
+reads the list of material codes, one learns how fragments of compositions are written.
 Properties are memoised only as Python objects, so a report that needs the
 parse reuses the same plan nodes (and Spark can reuse exchanges).
 """
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwise.config import DEFAULT_SETTINGS, DeclarationSettings
-from matwise.operators import composition, properties, reports, sales
+from matwise.operators import composition, lenient, properties, reports, sales
 from matwise.sources.tables import DeclarationInputs
 
 
@@ -96,6 +97,14 @@ class DeclarationPipeline:
             self.article_materials, "composition_text", self.inputs.material_aliases, self.inputs.material_names
         )
 
+    def read_rejected(self, texts: DataFrame) -> DataFrame:
+        """``text``, ``pos`` and what the lenient reader finds in each rejected fragment of ``texts``."""
+        names, aliases = self.inputs.material_names, self.inputs.material_aliases
+        marked = composition.mark_fragments(texts, aliases, names)
+        rejected = lenient.rejected_fragments(marked)
+        read = lenient.read_fragments(rejected, names, aliases, lenient.learn_parts(marked))
+        return rejected.select("text", "pos", "fragment").join(read, "fragment").select("text", "pos", "found")
+
     # -- sales ----------------------------------------------------------------
 
     @cached_property
@@ -165,3 +174,16 @@ class DeclarationPipeline:
         return reports.unmatched_declaration_report(
             self.unmatched, self.inputs.scope_categories, self.inputs.scope_suppliers, self.settings
         )
+
+    @cached_property
+    def lenient_report_b(self) -> DataFrame:
+        """Report B and, marked ``recovered``, the same report over leniently read components."""
+        read = self.read_rejected(self.composition_texts).groupBy("text").agg(F.flatten(F.collect_list("found")).alias("recovered_components"))
+        combined = self.combined.join(read, F.col("composition_text") == F.col("text"), "left")
+        marked = lambda components, recovered: F.transform(
+            components, lambda c: F.struct(c["pos"].alias("pos"), c["material"].alias("material"), c["pct"].alias("pct"), F.lit(recovered).alias("recovered"))
+        )
+        recovered = F.coalesce("recovered_components", F.array().cast(composition.COMPONENT_TYPE))
+        both = combined.withColumn("components", F.concat(marked("components", False), marked(recovered, True))).drop("recovered_components", "text")
+        components = reports.explode_components(reports.declaration_rows(both, self.settings), self.settings)
+        return reports.material_declaration_report(components, self.inputs.scope_categories, self.inputs.scope_suppliers, ("recovered",))

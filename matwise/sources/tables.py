@@ -66,6 +66,18 @@ def scan_articles(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "articles")
 
 
+def register_tables(spark: SparkSession, root: str, prefix: str) -> dict[str, str]:
+    """Name a folder's tables in the session catalog, as ``prefix`` and table name; returns the names by table.
+
+    Only the names are made or replaced. The files stay where they are.
+    """
+    names = {table: f"{prefix}{table}" for table in schemas.TABLES}
+    for table, name in names.items():
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.catalog.createTable(name, path=table_path(root, table), source="parquet")
+    return names
+
+
 @dataclass(frozen=True)
 class DeclarationInputs:
     """The seven tables a declaration reads."""
@@ -81,3 +93,8 @@ class DeclarationInputs:
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "DeclarationInputs":
         return cls(**{name: read_table(spark, root, name) for name in schemas.TABLES})
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, names: dict[str, str]) -> "DeclarationInputs":
+        """Tables resolved by catalog name (``{"articles": "retail.master.articles", ...}``), checked like files."""
+        return cls(**{table: check_schema(spark.table(names[table]), schemas.TABLES[table], names[table]) for table in schemas.TABLES})
