@@ -509,6 +509,27 @@ def catalog_review_views(
     return reports.review_figures(spark)
 
 
+def unmatched_weight_by_material(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Report C spread over materials by what similar articles are made of."""
+    return DeclarationPipeline.load(spark, root, settings).report_c_by_material
+
+
+def material_totals_with_range(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Declared and estimated kilograms per material, with a 90% range for the true total."""
+    from matwise.operators import shares
+
+    p = DeclarationPipeline.load(spark, root, settings)
+    zero = lambda c: F.coalesce(c, F.lit(0.0))
+    declared = p.report_b.groupBy("Material").agg(zero(F.sum("Total_Weight")).alias("declared_kg"))
+    weights = p.report_c.groupBy("article_id").agg(zero(F.sum("Total_Weight")).alias("kg"))
+    estimated = p.report_c_by_material.groupBy("Material").agg(zero(F.sum("estimated_kg")).alias("estimated_kg"))
+    ranges = shares.total_ranges(weights, p.expected_materials)
+    return declared.join(estimated, "Material", "full").join(ranges, "Material", "left").select(
+        "Material", zero("declared_kg").alias("declared_kg"), zero("estimated_kg").alias("estimated_kg"),
+        (zero("declared_kg") + zero("low_kg")).alias("low_kg"), (zero("declared_kg") + zero("high_kg")).alias("high_kg"),
+    )
+
+
 # -- approximate views -------------------------------------------------------------
 
 

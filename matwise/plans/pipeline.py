@@ -9,13 +9,14 @@ parse reuses the same plan nodes (and Spark can reuse exchanges).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwise.config import DEFAULT_SETTINGS, DeclarationSettings
-from matwise.operators import composition, lenient, properties, reports, sales
+from matwise.operators import composition, lenient, properties, reports, sales, shares
 from matwise.sources.tables import DeclarationInputs
 
 
@@ -37,6 +38,10 @@ class DeclarationPipeline:
         self.__dict__["combined"] = combined
         return self
 
+    def with_sales(self, daily_sales: DataFrame) -> "DeclarationPipeline":
+        """The same declaration over other sales rows."""
+        return DeclarationPipeline(replace(self.inputs, daily_sales=daily_sales), self.settings)
+
     # -- properties -------------------------------------------------------
 
     @cached_property
@@ -187,3 +192,16 @@ class DeclarationPipeline:
         both = combined.withColumn("components", F.concat(marked("components", False), marked(recovered, True))).drop("recovered_components", "text")
         components = reports.explode_components(reports.declaration_rows(both, self.settings), self.settings)
         return reports.material_declaration_report(components, self.inputs.scope_categories, self.inputs.scope_suppliers, ("recovered",))
+
+    @cached_property
+    def expected_materials(self) -> DataFrame:
+        """What articles without a readable composition are expected to be made of."""
+        evidence = shares.article_evidence(self.inputs.articles, self.article_materials, self.inputs.material_aliases)
+        groups = shares.learn_groups(evidence, shares.known_shares(self.article_materials_parsed))
+        return shares.expected_materials(evidence, groups)
+
+    @cached_property
+    def report_c_by_material(self) -> DataFrame:
+        """Report C with every row's kilograms spread over materials."""
+        spread = self.report_c.join(shares.estimated_shares(self.expected_materials), "article_id")
+        return spread.select(*reports.DECLARATION_KEYS, "Material", "share", (F.col("share") * F.col("Total_Weight")).alias("estimated_kg"))
