@@ -5,8 +5,9 @@ documents are linked when enough of their joint phrases are common to both.
 
 1. Documents with equal sets become one set.
 2. The *leading* phrases of a set are its rarest: as many as may be missing from a linked set, and
-   ``SHARED`` more. So linked sets share ``SHARED`` of them. Phrases common in a sample count as the
-   least rare, so passages that many documents quote lead only where little else is there.
+   ``SHARED`` more. So linked sets share ``SHARED`` of them. A larger set can lack fewer phrases of the
+   smaller one, so of the smaller set's leading phrases the *foremost* suffice. Phrases common in a
+   sample count as the least rare, so passages that many documents quote lead only where little else is there.
 3. Of the sets that a phrase leads, the first is compared with those it shares enough leading
    phrases with. Those linked to it form its group; any other set is a group by itself.
 4. The phrase-group matrix holds the groups that each phrase leads to. Counting its entries tells how far a
@@ -36,7 +37,7 @@ SAMPLED = 16
 OFTEN = 4
 COMMON = 1 << 20
 #: Leading phrases that linked sets have in common at least (fewer for sets of a few phrases).
-SHARED = 8
+SHARED = 4
 #: Sets of one group that are stored and opened together.
 MEMBERS = 64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -145,6 +146,11 @@ def _needed(n: str, percent: int) -> Column:
     return F.least(F.lit(SHARED), F.ceil(percent * F.col(n) / 100))
 
 
+def _foremost(n: str, percent: int) -> Column:
+    """How many leading phrases of a set of ``n`` matter for links to sets at least as large."""
+    return F.col(n) - F.ceil(2 * percent * F.col(n) / (100 + percent)) + _needed(n, percent)
+
+
 class _Texts:
     """The phrases of chosen sets, taken from their texts once more instead of being kept for all."""
 
@@ -181,13 +187,13 @@ def _links_between_groups(leads: DataFrame, texts: _Texts, links: DataFrame, per
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("sets"))
     rooted = leads.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")).join(groups, "set", "left").join(sizes, "root", "left")
     place = F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "root").alias("place")
-    placed = written(rooted.select("phrase", "set", "n", F.coalesce("group", "set").alias("group"), place), "placed")
+    placed = written(rooted.select("phrase", "foremost", "set", "n", F.coalesce("group", "set").alias("group"), place), "placed")
     # Sets of smaller components ask the groups of larger ones, so under each phrase the largest component asks nothing.
     divided = placed.groupBy("phrase").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least <> most").select("phrase", "most")
     open_leads = placed.join(divided, "phrase")
-    matrix = open_leads.select("phrase", "group", "place").distinct()
-    asking = open_leads.where("place <> most").select("phrase", "set", "n", F.col("place").alias("own"))
-    overlap = asking.join(matrix, "phrase").where(F.col("own") < F.col("place")).groupBy("set", "group").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
+    matrix = open_leads.groupBy("phrase", "group", "place").agg(F.bool_or("foremost").alias("foremost_there"))
+    asking = open_leads.where("place <> most").select("phrase", "foremost", "set", "n", F.col("place").alias("own"))
+    overlap = asking.join(matrix, "phrase").where((F.col("own") < F.col("place")) & (F.col("foremost") | F.col("foremost_there"))).groupBy("set", "group").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
     members = placed.select("set", "n", "group").distinct()
     ranges = members.groupBy("group").agg(F.min("n").alias("smallest"), F.max("n").alias("largest"), F.ceil(F.count("*") / MEMBERS).alias("parts"))
     can_hold = (100 * F.col("largest") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("smallest"))
@@ -216,8 +222,9 @@ def group_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         raise ValueError("percent must lie above 0 and at most at 100")
     table = written(leading_phrases(docs, size, _common_phrases(docs, size), percent), "leading-phrases")
     once = table.where("set IS NOT NULL").groupBy("set").agg(F.first(F.struct("n", "leading")).alias("first")).select("set", "first.*")
-    leads = once.select("set", "n", F.explode("leading").alias("phrase"))
-    several = leads.groupBy("phrase").agg(F.count("*").alias("led")).where("led > 1").select("phrase")
+    placed = once.select("set", "n", F.posexplode("leading").alias("place", "phrase"))
+    leads = placed.select("set", "n", "phrase", (F.col("place") < _foremost("n", percent)).alias("foremost"))
+    several = leads.groupBy("phrase").agg(F.count("*").alias("led"), F.bool_or("foremost").alias("any")).where("led > 1 AND any").select("phrase")
     leads = written(leads.join(several, "phrase"), "shared-phrases")
     texts = _Texts(docs, table.select("set", "text_hash").where("set IS NOT NULL").groupBy("set").agg(F.min("text_hash").alias("text_hash")), size)
     links = written(_links_to_first(leads, texts, percent), "links")
