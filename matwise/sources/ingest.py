@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwise.sources import schemas
-from matwise.sources.tables import check_schema
+from matwise.sources.tables import check_files, check_schema
 
 
 def _files_per_partition_value(spark: SparkSession) -> int:
@@ -36,7 +36,9 @@ def ingest(
     """
     declared = schemas.TABLES[name]
     # Merging the schemas reads every file's footer, so files that disagree on a type fail here.
-    df = check_schema(spark.read.option("mergeSchema", True).parquet(source), declared, name)
+    delivered = spark.read.option("mergeSchema", True).parquet(source)
+    df = check_schema(delivered, declared, name)
+    check_files(delivered, declared, name)
     writer_input = df
     if partition_by is not None:
         salt = F.pmod(F.xxhash64(*df.columns), F.lit(_files_per_partition_value(spark)))

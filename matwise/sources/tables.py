@@ -7,6 +7,7 @@ selects exactly those columns, so Parquet scans read no other column.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql import types as T
 from matwise.sources import schemas
 
 
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or holds it with another type."""
 
@@ -44,6 +48,33 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str = "input") ->
     return df.select(*[f.name for f in declared.fields])
 
 
+def check_files(df: DataFrame, declared: T.StructType, name: str = "input") -> None:
+    """Raise ``SchemaMismatch`` if any Parquet file behind ``df`` lacks a declared column.
+
+    Spark reads such a column as nulls. Only the footers of the files are read, several at a time;
+    columns that the path of a file gives are not looked for in it.
+    """
+    files = df.inputFiles()
+    if len(files) < 2:  # a single file's schema is that of ``df``
+        return
+    context = df.sparkSession.sparkContext
+    java, settings = context._jvm, context._jsc.hadoopConfiguration()
+
+    def lacking(file: str) -> list[str]:
+        source = java.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(java.org.apache.hadoop.fs.Path(java.java.net.URI(file)), settings)
+        reader = java.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+        try:
+            schema = reader.getFileMetaData().getSchema()
+            return [f.name for f in declared.fields if not schema.containsField(f.name) and f"/{f.name}=" not in file]
+        finally:
+            reader.close()
+
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, columns in zip(files, pool.map(lacking, files)):
+            if columns:
+                raise SchemaMismatch(f"{name}: {file} lacks {', '.join(columns)}")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -51,7 +82,9 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table of a catalog folder, checked against its declared schema."""
     df = spark.read.parquet(table_path(root, name))
-    return check_schema(df, schemas.TABLES[name], name)
+    checked = check_schema(df, schemas.TABLES[name], name)
+    check_files(df, schemas.TABLES[name], name)
+    return checked
 
 
 def scan_properties(spark: SparkSession, root: str) -> DataFrame:
