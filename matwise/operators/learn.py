@@ -164,6 +164,17 @@ def impute_weights(articles: DataFrame, cap: int = WEIGHT_CAP) -> DataFrame:
     return _predict_weights(targets, fit, cap)
 
 
+def estimate_weights(articles: DataFrame, cap: int = WEIGHT_CAP) -> DataFrame:
+    """``weight_g`` of every article, to stand in for its implausible weights.
+
+    Articles with plausible weights get the median of these, the others the imputed weight.
+    """
+    known = weight_training_rows(articles, cap).groupBy("article_id").agg(
+        F.percentile_approx("article_gross_weight_num", 0.5, QUANTILE_ACCURACY).alias("weight_g")
+    )
+    return known.unionByName(impute_weights(articles, cap))
+
+
 def evaluate_weight_imputation(articles: DataFrame, cap: int = WEIGHT_CAP) -> dict[str, float]:
     """Held-out median absolute relative error of the imputation and of the mcc_3_name median."""
     rows = weight_training_rows(articles, cap).join(_weight_features(articles), "article_id")

@@ -291,6 +291,34 @@ def unmatched_declaration_report(
     )
 
 
+def imputed_declaration_report(
+    unmatched: DataFrame,
+    estimates: DataFrame,
+    categories: DataFrame,
+    suppliers: DataFrame,
+    settings: DeclarationSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Report C with ``weight_g`` of ``estimates`` in place of every weight outside 1 gram to the cap."""
+    recorded, qty = F.col(weight_column(settings)), F.col("net_despatch_qty")
+    scoped = filter_scope(unmatched, categories, suppliers).join(estimates, "article_id", "left").withColumn(
+        "_plausible", F.coalesce(F.col("article_gross_weight_num").between(1, settings.weight_cap_grams), F.lit(False))
+    )
+    grams = F.when(F.col("_plausible"), recorded).otherwise(F.col("weight_g"))
+    return (
+        scoped.groupBy(*DECLARATION_KEYS)
+        .agg(
+            F.sum(line_units(recorded, qty)).alias("_recorded"),
+            F.bool_or(~F.col("_plausible")).alias("imputed"),
+            F.max(F.when(~F.col("_plausible"), F.col("weight_g"))).alias("weight_g"),
+            F.sum(line_units(grams, qty)).alias("_total"),
+        )
+        .select(
+            *DECLARATION_KEYS, units_to_rounded_kg(F.col("_recorded")).alias("Recorded_Weight"), "imputed", "weight_g",
+            units_to_rounded_kg(F.col("_total")).alias("Total_Weight"),
+        )
+    )
+
+
 def report_totals(report: DataFrame) -> DataFrame:
     """Total quantity and total of the rounded weights of a report; null when empty.
 

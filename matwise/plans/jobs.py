@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matwise.config import DEFAULT_SETTINGS, DeclarationSettings
-from matwise.operators import analysis, approx, composition, properties, quality, reports, sales
+from matwise.operators import analysis, approx, balance, composition, properties, quality, reports, sales
 from matwise.plans.pipeline import DeclarationPipeline
 from matwise.sources.tables import read_table
 
@@ -530,6 +530,63 @@ def material_totals_with_range(spark: SparkSession, root: str, settings: Declara
     )
 
 
+def imputed_weight_declaration(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Report C with estimates in place of missing and implausible gross weights."""
+    from matwise.operators import learn
+
+    p = DeclarationPipeline.load(spark, root, settings)
+    estimates = learn.estimate_weights(p.inputs.articles, settings.weight_cap_grams)
+    return reports.imputed_declaration_report(
+        p.unmatched, estimates, p.inputs.scope_categories, p.inputs.scope_suppliers, settings
+    )
+
+
+# -- accounts and audits -----------------------------------------------------------
+
+
+def despatched_weight_balance(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """All despatched weight of the period per country: declared, or why not."""
+    p = DeclarationPipeline.load(spark, root, settings)
+    return balance.despatched_weight_balance(p.combined, p.inputs.scope_categories, p.inputs.scope_suppliers, settings)
+
+
+def composition_percent_errors(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Declared articles whose percents do not total 100, with gross and declared kilograms."""
+    p = DeclarationPipeline.load(spark, root, settings)
+    return balance.composition_percent_errors(p.declared, p.inputs.scope_categories, p.inputs.scope_suppliers)
+
+
+def composition_choice_range(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Least and greatest declared kilograms per material over all choices among conflicting composition texts."""
+    from matwise.operators import choices
+
+    p = DeclarationPipeline.load(spark, root, settings)
+    percents = choices.material_percents(
+        choices.candidate_texts(p.clean_properties, settings), p.inputs.material_aliases, p.inputs.material_names
+    )
+    weighed = sales.attach_weights(p.enriched, p.weights)
+    weights = choices.scope_weight(weighed, p.inputs.scope_categories, p.inputs.scope_suppliers, settings)
+    return choices.composition_choice_range(percents, weights)
+
+
+def declaration_audit_sample(
+    spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS, size: int = 200, seed: int = 0
+) -> DataFrame:
+    """A random sample of declared articles, heavier ones likelier, written with the source rows behind it."""
+    from matwise.plans import runs
+    from matwise.sources.workspace import catalog_key, job_dir
+
+    out = job_dir(spark, catalog_key(root), "audit", settings.state_tag, uuid.uuid4().hex)
+    return runs.declaration_audit_sample(spark, root, out, settings, size, seed)
+
+
+def supplier_identity_groups(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Names that belong to one supplier, and those that the declaration scope leaves out."""
+    from matwise.operators import supplier_groups
+
+    return supplier_groups.supplier_identity_groups(read_table(spark, root, "articles"), read_table(spark, root, "scope_suppliers"))
+
+
 # -- approximate views -------------------------------------------------------------
 
 

@@ -618,3 +618,60 @@ SELECT article_id, country_code, source, Material, {units_to_kg('sum(u)')} AS kg
   WHERE fb.source IS NOT NULL AND e.business_model_desc = 'Private label')
 GROUP BY ALL"""
 )
+
+IN_SCOPE = """mcc_3_name IN (SELECT mcc_3_name FROM scope_categories WHERE mcc_3_name IS NOT NULL)
+    AND preferred_supplier_name IN (SELECT supplier_name FROM scope_suppliers WHERE supplier_name IS NOT NULL)"""
+
+QUERIES["despatched_weight_balance"] = _q(
+    f""",
+outcomes AS (
+  SELECT c.*, CASE
+           WHEN c.article_id NOT IN (SELECT article_id FROM articles) THEN 'no_master'
+           WHEN NOT coalesce({IN_SCOPE}, false) THEN 'out_of_scope'
+           WHEN len(components) = 0 THEN 'unmatched'
+           WHEN business_model_desc IS DISTINCT FROM 'Private label' THEN 'other_model'
+           ELSE 'declared' END AS outcome,
+         article_gross_weight_num::HUGEINT * net_despatch_qty::HUGEINT AS gross
+  FROM combined c
+)
+SELECT country_code, outcome, count(*) AS n_rows, sum(net_despatch_qty)::BIGINT AS net_despatch_qty,
+       {units_to_kg('sum(gross) * 100')} AS gross_kg,
+       {units_to_kg("sum(CASE outcome WHEN 'declared' THEN gross * list_sum([c.pct FOR c IN components])::HUGEINT WHEN 'unmatched' THEN gross * 100 ELSE 0 END)")} AS declared_kg
+FROM outcomes GROUP BY country_code, outcome"""
+)
+
+QUERIES["composition_percent_errors"] = _q(
+    f"""SELECT article_id, country_code, any_value(composition_text) AS composition,
+       any_value(list_sum([c.pct FOR c IN components]))::DOUBLE AS pct_total,
+       {units_to_kg('sum(article_gross_weight_num::HUGEINT * net_despatch_qty::HUGEINT) * 100')} AS gross_kg,
+       {units_to_kg('sum(article_gross_weight_num::HUGEINT * net_despatch_qty::HUGEINT * list_sum([c.pct FOR c IN components])::HUGEINT)')} AS declared_kg
+    FROM declared WHERE {IN_SCOPE} AND list_sum([c.pct FOR c IN components]) <> 100
+    GROUP BY article_id, country_code"""
+)
+
+QUERIES["composition_choice_range"] = _q(
+    ","
+    + parse_ctes("choice_", "SELECT DISTINCT property_text AS text FROM labelled WHERE property_code = 'Y02' AND property_text IS NOT NULL")
+    + f""",
+options AS (
+  SELECT DISTINCT article_id, property_text AS text FROM labelled WHERE property_code = 'Y02' AND property_text IS NOT NULL
+),
+gross AS (
+  SELECT article_id, sum(article_gross_weight_num::HUGEINT * net_despatch_qty::HUGEINT) AS gross
+  FROM combined WHERE business_model_desc = 'Private label' AND {IN_SCOPE} GROUP BY article_id
+),
+mentioned AS (
+  SELECT DISTINCT o.article_id, c.material FROM options o JOIN choice_parsed p USING (text), unnest(p.components) AS t(c)
+),
+by_choice AS (
+  SELECT m.article_id, m.material, o.text,
+         g.gross * coalesce(list_sum([c.pct FOR c IN p.components IF c.material = m.material]), 0)::HUGEINT AS units
+  FROM mentioned m JOIN options o USING (article_id) JOIN choice_parsed p USING (text) JOIN gross g USING (article_id)
+),
+by_article AS (
+  SELECT article_id, material, arg_min(units, text) AS used, min(units) AS low, max(units) AS high FROM by_choice GROUP BY ALL
+)
+SELECT material AS Material, {units_to_kg('sum(used)')} AS reported_kg, {units_to_kg('sum(low)')} AS low_kg,
+       {units_to_kg('sum(high)')} AS high_kg, count(*) FILTER (WHERE low <> high) AS n_articles
+FROM by_article GROUP BY material"""
+)

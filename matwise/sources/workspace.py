@@ -10,8 +10,9 @@ from __future__ import annotations
 import hashlib
 import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +33,17 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "matwise", *parts])
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, written to a new folder of the shared work folder and read back.
+
+    Later steps then survive lost executors without repeating the work, and
+    plans that use the table twice do not compute it twice.
+    """
+    path = job_dir(df.sparkSession, "steps", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def catalog_key(root: str) -> str:
     """A folder name identifying a catalog, so jobs over different catalogs never share state."""
     base = re.sub(r"[^A-Za-z0-9._-]+", "_", root.rstrip("/").rsplit("/", 1)[-1]) or "catalog"
