@@ -118,19 +118,15 @@ def composition_unrecognized(p: DeclarationPipeline) -> DataFrame:
     """Unrecognised non-empty names: per name, distinct articles and fragments over articles."""
     vocab = p.inputs.material_names.select(F.col("material").alias("resolved")).distinct()
     frags = p.resolved.where(F.col("name") != "").join(vocab, "resolved", "left_anti")
-    # Count per (text, name) first, then weigh by the articles sharing the text.
     per_text = frags.groupBy("text", "name").agg(
         F.count(F.lit(1)).alias("_n"), F.max("alias_hit").alias("aliased")
     )
-    arts = p.article_materials.select("article_id", F.col("composition_text").alias("text")).where(
-        F.col("text").isNotNull()
-    )
     return (
-        per_text.join(arts, "text")
+        per_text.join(p.text_usage, "text")
         .groupBy("name")
         .agg(
-            F.countDistinct("article_id").alias("n_articles"),
-            F.sum("_n").cast("bigint").alias("n_fragments"),
+            F.sum("n_articles").alias("n_articles"),
+            F.sum(F.col("_n") * F.col("n_articles")).alias("n_fragments"),
             F.max("aliased").alias("aliased"),
         )
     )
@@ -142,9 +138,9 @@ def alias_hit_frequency(spark: SparkSession, root: str, settings: DeclarationSet
     hits = (
         p.normalized.select("text", "name")
         .distinct()
-        .join(p.article_materials.select("article_id", F.col("composition_text").alias("text")), "text")
+        .join(p.text_usage, "text")
         .groupBy("name")
-        .agg(F.countDistinct("article_id").alias("n_articles"))
+        .agg(F.sum("n_articles").alias("n_articles"))
     )
     aliases = p.inputs.material_aliases
     vocab = p.inputs.material_names.select(F.col("material").alias("_m")).distinct().withColumn("recognized", F.lit(True))
@@ -375,9 +371,7 @@ def article_material_dimension(spark: SparkSession, root: str, settings: Declara
 def fallback_composition_declaration(spark: SparkSession, root: str, settings: DeclarationSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Private-label kilograms by material, falling back to main or other material texts."""
     p = DeclarationPipeline.load(spark, root, settings)
-    chosen = analysis.choose_fallback_components(
-        p.article_materials_parsed, p.inputs.material_aliases, p.inputs.material_names
-    )
+    chosen = analysis.choose_fallback_components(p.article_materials, p.inputs.material_aliases, p.inputs.material_names)
     rows = reports.filter_business_model(
         sales.combine_article_sales(p.enriched, chosen, p.weights), settings.business_model
     ).where(F.col("fallback").isNotNull())

@@ -74,6 +74,12 @@ class DeclarationPipeline:
     def composition_texts(self) -> DataFrame:
         return composition.composition_texts(self.article_materials)
 
+    @cached_property
+    def text_usage(self) -> DataFrame:
+        """``n_articles`` per composition text, so that joins on a text meet one row however common it is."""
+        texts = self.article_materials.where(F.col("composition_text").isNotNull())
+        return texts.groupBy(F.col("composition_text").alias("text")).agg(F.count("*").alias("n_articles"))
+
     @cached_property
     def tokens(self) -> DataFrame:
         return composition.tokenize_compositions(self.composition_texts)
