@@ -9,7 +9,7 @@ from typing import TypeVar
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from matwise.sources.workspace import shared_dir
+from matwise.sources.workspace import shared_dir, written
 from matwise.sources.tables import table_path
 
 T = TypeVar("T")
@@ -31,17 +31,6 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once, written to shared storage and read back.
-
-    Later steps then survive lost executors without repeating the work, and
-    plans that use the table twice do not compute it twice.
-    """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def read_texts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
     """``doc_id``, ``text`` and further named columns of the documents table."""
     return spark.read.parquet(table_path(root, "documents")).select("doc_id", "text", *columns)
