@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matwise.llm.storage import share
+from matwise.llm.storage import share, written
 from matwise.llm.words import filled, slices
 
 WINDOW_WORDS = 8
@@ -25,6 +25,10 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 #: A host goes if the shrunk share of its documents that fail one rule reaches this.
 HOST_LIMIT = 0.5
+#: Names of rejected hosts up to this size are sent to every task.
+LISTED_BYTES = 8 << 20
+#: Where there are more, the documents of one host are joined in this many parts.
+HOST_PARTS = 64
 
 MEASURES = "struct<n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint>"
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -135,9 +139,19 @@ def host_verdicts(measured: DataFrame, host: str, measures: str) -> DataFrame:
 def judge(measured: DataFrame, host: str, measures: str) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to documents with a measures column.
 
-    ``measured`` is read twice, so pass a written table.
+    ``measured`` is read twice, so pass a written table. Its rows stay where they are as long as
+    the names of rejected hosts fit ``LISTED_BYTES``. Beyond that they are joined by host, and
+    the documents of every host are dealt over ``HOST_PARTS`` parts.
     """
-    verdicts = host_verdicts(measured, host, measures).select(F.col("host").alias("_host"), "host_kept")
-    judged = measured.join(verdicts, F.col(host) == F.col("_host"), "left")
+    verdicts = host_verdicts(measured, host, measures)
+    rejected = written(verdicts.where("not host_kept").select(F.col("host").alias("_host")), "rejected-hosts")
+    size = rejected.agg(F.sum(F.octet_length("_host") + 32)).first()[0] or 0
+    same = F.col(host) == F.col("_host")
+    if size <= LISTED_BYTES:
+        judged = measured.join(F.broadcast(rejected), same, "left")
+    else:
+        dealt = measured.withColumn("_part", F.pmod(F.monotonically_increasing_id(), F.lit(HOST_PARTS)))
+        parts = rejected.select("_host", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("_host_part"))
+        judged = dealt.join(parts, same & (F.col("_part") == F.col("_host_part")), "left").drop("_part", "_host_part")
     failed = document_fails(F.col(measures))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce("host_kept", F.lit(True))).drop("_host", "host_kept")
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("_host").isNull()).drop("_host")

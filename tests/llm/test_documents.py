@@ -34,13 +34,17 @@ def test_measures_match_a_plain_count(spark):
         assert tuple(row.m) == measures(row.text)
 
 
-def test_a_bad_host_loses_its_documents_and_a_small_one_does_not(spark):
+@pytest.mark.parametrize("listed_bytes", [quality.LISTED_BYTES, 0])
+def test_a_bad_host_loses_its_documents_and_a_small_one_does_not(spark, monkeypatch, listed_bytes):
+    monkeypatch.setattr(quality, "LISTED_BYTES", listed_bytes)
     good = "a b c d e f g h i j k l m n o p q r s t u v"
     rows = [("bad", "few words")] * 95 + [("bad", good)] * 5 + [("fine", good)] * 100 + [("small", "few words"), ("small", good), (None, good)]
     rows += [(f"other{i}", good) for i in range(20)]
     docs = spark.createDataFrame(rows, "source string, text string")
     measured = docs.withColumn("m", quality.measure(docs, F.col("text")))
-    kept = Counter(r.source for r in quality.judge(measured, "source", "m").where("kept").collect())
+    judged = quality.judge(measured, "source", "m")
+    assert judged.count() == len(rows) and judged.columns == [*measured.columns, "base_failed", "kept"]
+    kept = Counter(r.source for r in judged.where("kept").collect())
     assert kept["bad"] == 0 and kept["fine"] == 100 and kept["small"] == 1 and kept[None] == 1
 
 
