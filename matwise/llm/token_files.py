@@ -61,7 +61,10 @@ def write(docs: DataFrame, path: str, definition: str, end: int) -> None:
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
-    sample = docs.orderBy(F.xxhash64("doc_id")).limit(DICTIONARY_DOCUMENTS).select("text").toArrow()["text"]
+    # Hashes choose the sample, so that only its own texts leave their tasks. Rows that tie are equal.
+    chance = F.xxhash64("doc_id", "text")
+    lowest = docs.select(chance.alias("chance")).orderBy("chance").limit(DICTIONARY_DOCUMENTS).agg(F.max("chance")).first()[0]
+    sample = docs.where(chance <= F.lit(lowest)).limit(DICTIONARY_DOCUMENTS).select("text").toArrow()["text"]
     encoder = library_encoder(definition)
     content = train_dictionary([ids.tobytes() for part in sample.chunks for ids in text_ids(encoder, part, end)])
     sha256 = hashlib.sha256(content).hexdigest()
