@@ -6,6 +6,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from builders import inputs, sale
 from compare import diff, spark_rows
 from conftest import data_dir
 from matwise.config import DEFAULT_SETTINGS
@@ -51,6 +52,21 @@ def test_merge_takes_the_later_part_of_a_load(spark, tmp_path):
     assert same(merged, jobs.period_country_sales(spark, root))
 
 
+def test_merge_takes_corrected_and_withdrawn_loads(spark, tmp_path):
+    # Made-up sales: two loads, the second corrected without a change of its row count.
+    state, day = str(tmp_path / "state"), dt.date(2025, 6, 1)
+    late = dt.datetime(2025, 7, 1, 3)
+    feed = lambda *rows: inputs(spark, sales=rows).daily_sales
+    totals = lambda sales: {(r.article_id, r.net_despatch_qty) for r in incremental.incremental_sales_merge(spark, sales, state).collect()}
+    first = [sale(1, "NL", 5), sale(2, "BE", 7)]
+    assert totals(feed(*first, sale(1, "NL", 10, day, late))) == {(1, 15), (2, 7)}
+    assert totals(feed(*first, sale(1, "NL", 4, day, late))) == {(1, 9), (2, 7)}
+    corrected = incremental.current_version(spark, state)
+    assert totals(feed(*first)) == {(1, 5), (2, 7)}
+    assert totals(feed(*reversed(first))) == {(1, 5), (2, 7)}
+    assert incremental.current_version(spark, state) == corrected + 1
+
+
 def test_declaration_stream_restarts_and_takes_the_later_part_of_a_load(spark, tmp_path):
     root, feed, out = data_dir("sf0.001"), str(tmp_path / "feed"), str(tmp_path / "report")
     sales = read_table(spark, root, "daily_sales")
