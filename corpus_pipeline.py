@@ -15,6 +15,9 @@ from matwise.llm import jobs, language, near_copies, privacy, quality
 from matwise.llm.storage import written
 from matwise.sources.tables import table_path
 
+#: How far a text's likeliest language must rise from an even guess (0) to certainty (1) for the text to be in it.
+LEAST_CERTAINTY = 1 / 3
+
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents that pass the quality rules and whose host does."""
@@ -23,15 +26,19 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_unreadable_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language can be told; null texts and texts without a letter go.
+    """Keep documents that are mostly written in one of the corpus's languages.
 
-    Where the corpus has no labels to learn languages from, every text with a letter stays.
+    Null texts, texts without a letter and texts in which no language stands out by
+    ``LEAST_CERTAINTY``, such as encoded data or an even mix of languages, go. Where the corpus has no labels to learn
+    languages from, every text with a letter stays.
     """
     model = language.train(docs)
     if not model[0]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(docs, F.col("text"), model)
-    return docs.select(F.struct("*").alias("row"), found.alias("found")).where(F.col("found.lang_pred") != language.UNKNOWN).select("row.*")
+    guess = 1 / len(model[0])
+    readable = (F.col("found.lang_pred") != language.UNKNOWN) & (F.col("found.score") >= guess + (1 - guess) * LEAST_CERTAINTY)
+    return docs.select(F.struct("*").alias("row"), found.alias("found")).where(readable).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
