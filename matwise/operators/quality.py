@@ -15,6 +15,9 @@ from matwise.functions.text import unicode_whitespace_class
 from matwise.functions.weights import line_units, units_to_kg
 from matwise.operators.sales import period_sales_rows, sum_sales
 
+#: Rows that one task counts copies among, which takes about 200 MB of its memory.
+ROWS_COUNTED_AT_ONCE = 500_000
+
 
 def strip_unicode(col: Column) -> Column:
     """``col`` without leading and trailing Unicode white space."""
@@ -104,9 +107,14 @@ def late_row_restatement(sales: DataFrame, settings: DeclarationSettings = DEFAU
 
 
 def duplicate_sales_rows(sales: DataFrame) -> DataFrame:
-    """Rows delivered more than once, identical in all columns, with their number of copies."""
+    """Rows delivered more than once, identical in all columns, with their number of copies.
+
+    Few rows repeat, so counting them where they are read would hold nearly all rows of a file at once.
+    They are dealt first, to as many tasks as keep each one's share small.
+    """
     cols = sales.columns
-    return sales.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    tasks = sales.count() // ROWS_COUNTED_AT_ONCE + 1
+    return sales.repartition(tasks, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def negative_despatch_articles(period_sales: DataFrame, articles: DataFrame) -> DataFrame:

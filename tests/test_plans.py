@@ -1,8 +1,11 @@
 """Physical plan checks: no Python in the hot path, no pair-producing joins, pushed-down scans."""
 
+from builders import sale
 from conftest import data_dir
+from matwise.operators import quality
 from matwise.plans import jobs
 from matwise.plans.pipeline import DeclarationPipeline
+from matwise.sources import schemas
 
 
 def _plan(df) -> str:
@@ -58,3 +61,11 @@ def test_property_codes_are_filtered_in_the_scan(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "Exchange" not in plan and "In(property_code" in plan
+
+
+def test_copies_are_counted_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_COUNTED_AT_ONCE", 10, raising=False)
+    rows = [sale(i % 60, "NL", 1) for i in range(95)] + [sale(None, None, 2)] * 2
+    found = quality.duplicate_sales_rows(spark.createDataFrame(rows, schemas.DAILY_SALES))
+    assert {(r.article_id, r.copies) for r in found.collect()} == {(None, 2), *((i, 2) for i in range(35))}
+    assert found.rdd.getNumPartitions() == 10
