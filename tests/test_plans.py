@@ -1,11 +1,13 @@
 """Physical plan checks: no Python in the hot path, no pair-producing joins, pushed-down scans."""
 
-from builders import sale
+from builders import article_row, inputs, sale
 from conftest import data_dir
-from matwise.operators import quality
+from matwise.operators import quality, reports
 from matwise.plans import jobs
 from matwise.plans.pipeline import DeclarationPipeline
 from matwise.sources import schemas
+from matwise.streaming import jobs as streams
+from pyspark.sql import functions as F
 
 
 def _plan(df) -> str:
@@ -69,3 +71,19 @@ def test_copies_are_counted_in_small_shares(spark, monkeypatch):
     found = quality.duplicate_sales_rows(spark.createDataFrame(rows, schemas.DAILY_SALES))
     assert {(r.article_id, r.copies) for r in found.collect()} == {(None, 2), *((i, 2) for i in range(35))}
     assert found.rdd.getNumPartitions() == 10
+
+
+def test_stream_joins_send_no_article_table_through_the_driver(spark):
+    p = DeclarationPipeline(inputs(spark, [article_row(1)], [(1, "Y02", "Materiaal", "100% katoen")], [sale(1, "NL", 3)]))
+    parts = streams.article_components(p)
+    w = reports.weight_column(p.settings)
+    comps = parts.select("article_id", F.col("material").alias("Material"), "pct", F.col(w).alias("_w"))
+    daily = streams._daily_material_units(p.inputs.daily_sales, comps, p.settings)
+    changed = p.inputs.daily_sales.select("article_id", "country_code", "net_despatch_qty")
+    report = streams._report_rows(changed, streams.article_components(p, scoped=True), p.settings)
+    assert [r.weight_units for r in daily.collect()] == [100 * 100 * 3]
+    assert [r.weight_units for r in report.collect() if r.Material] == [100 * 100 * 3]
+    for df, joins in [(parts, 2), (daily, 3), (report, 3)]:
+        df.collect()
+        plan = _plan(df)
+        assert "BroadcastHashJoin [article_id" not in plan and plan.count("SortMergeJoin [article_id") == joins
