@@ -27,6 +27,8 @@ HIDDEN = 12
 DOCUMENTS_PER_LANGUAGE = 150
 #: Words drawn from them for training, in all.
 TRAINING_WORDS = 40_000
+#: Fewer words are taught several times an epoch, up to this many in all; a small vocabulary would teach next to nothing.
+LEAST_TAUGHT = 20_000
 EPOCHS = 6
 BATCH = 256
 UNKNOWN = "und"
@@ -101,7 +103,7 @@ def fit(words: list[bytes], labels: np.ndarray, languages: int, seed: int = 7) -
     mean, square, step = {k: np.zeros_like(v) for k, v in w.items()}, {k: np.zeros_like(v) for k, v in w.items()}, 0
     by_length: dict[int, list[int]] = {}
     for i, word in enumerate(words):
-        by_length.setdefault(len(word), []).append(i)
+        by_length.setdefault(len(word), []).extend([i] * max(1, LEAST_TAUGHT // len(words)))
     for epoch in range(EPOCHS):
         batches = [b[at : at + BATCH] for group in by_length.values() for b in [rng.permutation(group)] for at in range(0, len(b), BATCH)]
         for k in rng.permutation(len(batches)):
