@@ -26,7 +26,7 @@ from matwise.llm.storage import share
 from matwise.llm.words import WordwiseEncoder, filled, slices
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letters that byte-level vocabularies write for the 256 bytes."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in visible]
@@ -41,7 +41,7 @@ class BytePairCodec:
 
         told = json.loads(definition)
         model, added = told["model"], {t["content"]: t["id"] for t in told.get("added_tokens", [])}
-        letters, vocab = _byte_letters(), model["vocab"]
+        letters, vocab = byte_letters(), model["vocab"]
         self.strings = [b""] * (max([*vocab.values(), *added.values()]) + 1)
         for token, i in vocab.items():
             self.strings[i] = bytes(letters[c] for c in token)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -10,8 +11,12 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
+from matwise.llm.byte_pairs import byte_letters
 from matwise.llm.words import WordwiseEncoder, filled, slices
 
+#: A word of Latin or Cyrillic letters. In lower case, İ is more than a letter.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-įı-ɏЀ-ҁҊ-ԯ]+").fullmatch
+
 
 def read_definition(name: str, folder: str | None = None) -> str:
     """The JSON definition of a tokenizer file; the folder defaults to TOKENIZER_DIR.
@@ -34,25 +39,26 @@ def library_encoder(definition: str) -> WordwiseEncoder:
     tokenizer.no_padding()
     folds = tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str("A\nB") == "a b"
     merge = tokenizer.model.tokenize
+    of_byte = str.maketrans({b: letter for letter, b in byte_letters().items()})
+    cut = tokenizer.pre_tokenizer and [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(" é")]
+    direct = (
+        (folds or tokenizer.normalizer is None) and cut == [("é" if folds else " é").encode().decode("latin-1").translate(of_byte)]
+        and not any(t.content.strip().isalpha() for t in tokenizer.get_added_tokens_decoder().values())
+    )
 
     def encode_words(words: list[str]) -> list[bytes]:
-        # Words of letters are encoded as lines of text: an encoding by itself costs more than a word's merges.
-        found: dict[str, bytes] = {}
-        if folds:  # words of a to z in lower case are what the merges start from
-            for w in words:
-                if w.isascii() and w.islower() and (letters := w.strip(" ")).isalpha():
-                    found[w] = array("I", [t.id for t in merge(letters)]).tobytes()
-        plain = [w for w in words if w not in found and w[0:1] == " " and w[1:].isalpha()]
-        lines = [plain[at : at + 200] for at in range(0, len(plain), 200)]
-        for line, e in zip(lines, tokenizer.encode_batch(["".join(line) for line in lines], add_special_tokens=False)):
-            starts = np.flatnonzero(np.diff(np.array(e.word_ids, np.int64), prepend=-1)).tolist()
-            if len(starts) == len(line):
-                ids = array("I", e.ids).tobytes()
-                found.update((w, ids[4 * a : 4 * b]) for w, a, b in zip(line, starts, [*starts[1:], len(ids) // 4]))
-        rest = [w for w in words if w not in found]
-        for w, e in zip(rest, tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            found[w] = array("I", e.ids).tobytes()
-        return [found[w] for w in words]
+        # Merges start from a plain word whose bytes are written as the vocabulary's letters; a whole encoding costs more.
+        found: list[bytes | None] = []
+        for w in words:
+            if direct and _PLAIN_WORD(w):
+                start = w.strip(" ").lower() if folds else w
+                found.append(array("I", [t.id for t in merge(start.encode().decode("latin-1").translate(of_byte))]).tobytes())
+            else:
+                found.append(None)
+        rest = [i for i, ids in enumerate(found) if ids is None]
+        for i, e in zip(rest, tokenizer.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+            found[i] = array("I", e.ids).tobytes()
+        return found
 
     return WordwiseEncoder(encode_words, folds)
 

@@ -68,31 +68,33 @@ class WordwiseEncoder:
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
-    def _learn(self, pieces: set[str]) -> None:
-        """Make every piece known; of the others, those seen since the last turn stay at hand."""
-        known, older = self._known, self._older
-        # ``difference`` with a dictionary looks up the pieces; subtracting its keys would walk all that is known.
-        new = pieces.difference(known)
-        if older:
-            again = {p for p in new if p in older}
-            known.update((p, older[p]) for p in again)
-            new -= again
+    def _learn(self, pieces: list[str]) -> list[bytes]:
+        """The ids of different pieces that are not at hand."""
+        found = list(map(self._older.get, pieces))
+        new = [p for p, ids in zip(pieces, found) if ids is None]
         # Words joined by a line break are rarely seen again, their parts often.
         joined = {p: parts for p in new if "\n" in p and len(parts := _INNER_CUT.split(p)) > 1}
+        told: dict[str, bytes] = {}
         if joined:
-            self._learn({part for parts in joined.values() for part in parts})
-            self._known.update((p, b"".join(map(self._known.__getitem__, parts))) for p, parts in joined.items())
-            new -= joined.keys()
-        order = list(new)
-        for at in range(0, len(order), 10_000):
-            part = order[at : at + 10_000]
-            known.update(zip(part, self._encode_words(part)))
+            distinct = list({part for parts in joined.values() for part in parts})
+            of_part = dict(zip(distinct, self._ids_of(distinct))).__getitem__
+            told = {p: b"".join(map(of_part, parts)) for p, parts in joined.items()}
+            # A part may be a piece as well.
+            new = [p for p in new if p not in joined and p not in self._known]
+        for at in range(0, len(new), 10_000):
+            part = new[at : at + 10_000]
+            self._known.update(zip(part, self._encode_words(part)))
+        self._known.update((p, ids) for p, ids in zip(pieces, found) if ids is not None)
+        return [told[p] if p in told else self._known[p] for p in pieces]
 
     def _ids_of(self, pieces: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known, self._older = {}, self._known
-        self._learn(set(pieces))
-        return list(map(self._known.__getitem__, pieces))
+        """The ids of each of different pieces; those seen since the last turn stay at hand."""
+        found = list(map(self._known.get, pieces))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        if missing:
+            for i, ids in zip(missing, self._learn([pieces[i] for i in missing])):
+                found[i] = ids
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in one array, and each text's bounds in it (one more than texts)."""
@@ -113,10 +115,14 @@ class WordwiseEncoder:
         codes[bounds[:-1]] = len(coded.dictionary) + which
         words = pa.concat_arrays([pc.binary_join_element_wise(" ", coded.dictionary, ""), coded.dictionary.take(pa.array(first))])
         stems = pc.utf8_rtrim(words, characters=_MARKS)
-        stems = pc.if_else(pc.match_substring_regex(stems, r"[^\P{L}İ]$"), stems, words)
         marked = pc.not_equal(pc.binary_length(stems), pc.binary_length(words))
-        tails = pc.if_else(marked, pc.replace_substring_regex(words, f"(?s)^.*[^{_MARKS}]", ""), "")
+        marked = pc.replace_with_mask(marked, marked, pc.match_substring_regex(stems.filter(marked), r"[^\P{L}İ]$"))
+        stems = pc.if_else(marked, stems, words)
+        cut_off = pc.replace_substring_regex(words.filter(marked), f"(?s)^.*[^{_MARKS}]", "")
+        tails = pc.replace_with_mask(pa.repeat("", len(words)), marked, cut_off)
         pieces = pa.concat_arrays([stems, tails]).dictionary_encode()
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known, self._older = {}, self._known
         found = self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())  # faster than to_pylist
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(lengths) - lengths

@@ -4,11 +4,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from matwise.llm import byte_pairs, jobs, packing, token_files
-from matwise.llm.vocabulary import read_definition
+from matwise.llm.vocabulary import library_encoder, read_definition, text_ids
 
 # Made up for the test: odd spaces, special tokens, accents, long runs and no text at all.
 TEXTS = [
@@ -97,3 +98,16 @@ def test_packed_documents_leave_no_gaps(docs):
         assert sum(p[2] for p in own) == len(ids)
         assert all(zlib.crc32(ids[a : a + n]) == crc for _, a, n, crc in own)
     assert jobs.pack_documents(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_of_any_letter_get_the_ids_of_the_library(name):
+    from tokenizers import Tokenizer
+
+    letters = [chr(c) for c in range(0x41, 0x600) if chr(c).isalpha()]
+    text = " ".join(w for c in letters for w in (c, "St" + c, c + "en", f"{c}.\nThe{c}", f"{c}9{c}!"))
+    texts = [text, "one\ntwo one two\none", "two.\nOne two.", *letters]
+    encoder = library_encoder(read_definition(name))
+    expected = [e.ids + [7] for e in Tokenizer.from_str(read_definition(name)).encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):  # words seen for the first time, then known ones
+        assert [ids.tolist() for ids in text_ids(encoder, pa.array(texts), 7)] == expected
