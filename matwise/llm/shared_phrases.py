@@ -1,21 +1,20 @@
-"""Documents that share most of their phrases, found through a matrix of phrases and groups.
+"""Documents that share most of their phrases, found through the rarest phrases of each.
 
 A document's set holds its different runs of a few words as 64-bit hashes. Two
 documents are linked when enough of their joint phrases are common to both.
 
 1. Documents with equal sets become one set.
 2. The *leading* phrases of a set are its rarest: as many as may be missing from a linked set, and
-   ``SHARED`` more. So linked sets share ``SHARED`` of them. A larger set can lack fewer phrases of the
-   smaller one, so of the smaller set's leading phrases the *foremost* suffice. Phrases common in a
-   sample count as the least rare, so passages that many documents quote lead only where little else is there.
-3. Of the sets that a phrase leads, the first is compared with those it shares enough leading
-   phrases with. Those linked to it form its group; any other set is a group by itself.
-4. The phrase-group matrix holds the groups that each phrase leads to. Counting its entries tells how far a
-   set overlaps with a group. Where that may suffice, and no links connect them yet, the union of the
-   group's phrases bounds how many it can share with the set. Only groups whose union holds
-   enough are opened, and the set is compared with their members.
-
-Links of steps 3 and 4 connect whatever all links connect.
+   ``SHARED`` more. So linked sets share ``SHARED`` of them. Phrases common in a sample count as
+   the least rare, so passages that many documents quote lead only where little else is there.
+3. Two sets meet under the rarest phrase they share. The rarer phrases of each are missing from the other, so
+   the phrase's place among the leading ones bounds the size of the sets it can link to: its *reach*.
+4. Of the sets that a phrase leads, all are compared with the one of the greatest reach. In a group of near
+   copies that is one with few changes of its own, so it connects most of what belongs together.
+5. Sets that are not connected yet and lie within each other's reach are compared in pairs. Each first looks up
+   which sizes occur under the phrase, and then meets only sets of the sizes it can be linked to.
+
+Links of steps 4 and 5 connect whatever all links connect.
 """
 
 from __future__ import annotations
@@ -38,8 +37,6 @@ OFTEN = 4
 COMMON = 1 << 20
 #: Leading phrases that linked sets have in common at least (fewer for sets of a few phrases).
 SHARED = 4
-#: Sets of one group that are stored and opened together.
-MEMBERS = 64
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -146,68 +143,63 @@ def _needed(n: str, percent: int) -> Column:
     return F.least(F.lit(SHARED), F.ceil(percent * F.col(n) / 100))
 
 
-def _foremost(n: str, percent: int) -> Column:
-    """How many leading phrases of a set of ``n`` matter for links to sets at least as large."""
-    return F.col(n) - F.ceil(2 * percent * F.col(n) / (100 + percent)) + _needed(n, percent)
+def _reach(n: str, place: str, percent: int) -> Column:
+    """Size of the largest set that a set of ``n`` can be linked to if the phrase at ``place`` is the first they share."""
+    return F.floor((100 + percent) * (F.col(n) - F.col(place)) / percent) - F.col(n)
 
 
-class _Texts:
-    """The phrases of chosen sets, taken from their texts once more instead of being kept for all."""
+def _linked(a: str, b: str, percent: int) -> Column:
+    """Whether the phrases common to two arrays are at least ``percent`` of all."""
+    shared = F.size(F.array_intersect(a, b))
+    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
 
-    def __init__(self, docs: DataFrame, sets: DataFrame, size: int):
-        self.docs, self.sets, self.size = docs, sets, size
 
-    def phrases(self, chosen: DataFrame) -> DataFrame:
-        """``set`` and ``phrases`` of every ``set`` in ``chosen``."""
-        hashes = self.sets.join(chosen.select("set").distinct(), "set", "left_semi").select("text_hash").distinct()
-        texts = self.docs.select("text", F.xxhash64("text").alias("text_hash")).join(hashes, "text_hash", "left_semi").select("text").distinct()
-        return written(phrase_sets(texts, self.size).dropDuplicates(["set"]), "compared-sets")
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``pairs`` with a column of ``sets`` for each side, named after it."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
 
 
-def _linked(a: str, b: str | Column, percent: int) -> Column:
-    """Whether the phrases common to two arrays are at least ``percent`` of all."""
-    shared = F.size(F.array_intersect(a, b))
-    return 100 * shared >= percent * (F.size(a) + F.size(b) - shared)
+def _links(pairs: DataFrame, docs: DataFrame, table: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those ``pairs`` of sets ``a``, ``b`` that are linked.
+
+    Pairs with too few leading phrases in common are left out first. The phrases of
+    the others are taken from their texts once more instead of being kept for all.
+    """
+    either = F.explode(F.array("a", "b")).alias("set")
+    chosen = table.join(pairs.select(either).distinct(), "set", "left_semi").groupBy("set").agg(F.first(F.struct("text_hash", "n", "leading")).alias("first"))
+    sets = written(chosen.select("set", F.struct("first.n", "first.leading").alias("lead"), "first.text_hash"), "met-sets")
+    enough = F.size(F.array_intersect("lead_a.leading", "lead_b.leading")) >= F.least(_needed("lead_a.n", percent), _needed("lead_b.n", percent))
+    close = written(_with_both(pairs, sets, "lead").where(enough).select("a", "b"), "close-pairs")
+
+    hashes = sets.join(close.select(either).distinct(), "set", "left_semi").select("text_hash")
+    texts = docs.select("text", F.xxhash64("text").alias("text_hash")).join(hashes, "text_hash", "left_semi").select("text").distinct()
+    known = written(phrase_sets(texts, size).dropDuplicates(["set"]), "compared-sets")
+    return written(_with_both(close, known, "phrases").where(_linked("phrases_a", "phrases_b", percent)).select("a", "b"), "links")
 
 
-def _links_to_first(leads: DataFrame, texts: _Texts, percent: int) -> DataFrame:
-    """Links from sets to the first set that the same phrases lead to, as ``a``, ``b``."""
-    firsts = leads.groupBy("phrase").agg(F.min("set").alias("first"))
-    counted = leads.join(firsts, "phrase").where("set <> first").groupBy("set", "first").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-    pairs = written(counted.where(F.col("shared") >= _needed("n", percent)).select("set", "first"), "pairs")
-    known = texts.phrases(pairs.select("set").union(pairs.select("first")))
-    both = pairs.join(known, "set").join(known.select(F.col("set").alias("first"), F.col("phrases").alias("of_first")), "first")
-    return both.where(_linked("phrases", "of_first", percent)).select(F.col("set").alias("a"), F.col("first").alias("b"))
+def _pairs_with_first(leads: DataFrame) -> DataFrame:
+    """Each set with the set of the greatest reach under one of its phrases, where they can be linked."""
+    firsts = leads.groupBy("phrase").agg(F.max(F.struct("reach", "n", "set")).alias("first"))
+    near = leads.join(firsts, "phrase").where("set <> first.set AND n <= first.reach AND first.n <= reach")
+    return near.select(F.col("set").alias("a"), F.col("first.set").alias("b")).distinct()
 
 
-def _links_between_groups(leads: DataFrame, texts: _Texts, links: DataFrame, percent: int) -> DataFrame:
-    """One link for each set and group that belong together but are not connected by ``links``."""
+def _pairs_between_components(leads: DataFrame, links: DataFrame) -> DataFrame:
+    """Pairs of sets within each other's reach under a phrase that ``links`` do not connect."""
     roots = components(links).select(F.col("node").alias("set"), "root")
-    groups = links.groupBy(F.col("a").alias("set")).agg(F.min("b").alias("group"))
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("sets"))
-    rooted = leads.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")).join(groups, "set", "left").join(sizes, "root", "left")
-    place = F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "root").alias("place")
-    placed = written(rooted.select("phrase", "foremost", "set", "n", F.coalesce("group", "set").alias("group"), place), "placed")
-    # Sets of smaller components ask the groups of larger ones, so under each phrase the largest component asks nothing.
-    divided = placed.groupBy("phrase").agg(F.min("place").alias("least"), F.max("place").alias("most")).where("least <> most").select("phrase", "most")
-    open_leads = placed.join(divided, "phrase")
-    matrix = open_leads.groupBy("phrase", "group", "place").agg(F.bool_or("foremost").alias("foremost_there"))
-    asking = open_leads.where("place <> most").select("phrase", "foremost", "set", "n", F.col("place").alias("own"))
-    overlap = asking.join(matrix, "phrase").where((F.col("own") < F.col("place")) & (F.col("foremost") | F.col("foremost_there"))).groupBy("set", "group").agg(F.count("*").alias("shared"), F.first("n").alias("n"))
-    members = placed.select("set", "n", "group").distinct()
-    ranges = members.groupBy("group").agg(F.min("n").alias("smallest"), F.max("n").alias("largest"), F.ceil(F.count("*") / MEMBERS).alias("parts"))
-    can_hold = (100 * F.col("largest") >= percent * F.col("n")) & (100 * F.col("n") >= percent * F.col("smallest"))
-    enough = F.col("shared") >= F.least(_needed("n", percent), _needed("smallest", percent))
-    asked = written(overlap.join(ranges, "group").where(can_hold & enough).select("set", "group", "parts"), "asked")
-
-    dealt = members.join(asked.select("group", "parts").distinct(), "group").withColumn("part", F.pmod(F.xxhash64("set"), F.col("parts")))
-    known = texts.phrases(dealt.select("set").union(asked.select("set")))
-    matched = dealt.join(known, "set").groupBy("group", "part").agg(F.collect_list(F.struct("set", "phrases")).alias("members"))
-    unions = matched.withColumn("union", F.array_distinct(F.flatten("members.phrases")))
-    tried = asked.join(known, "set").join(unions, "group")
-    opens = 100 * F.size(F.array_intersect("phrases", "union")) >= percent * F.size("phrases")
-    near = F.filter("members", lambda m: _linked("phrases", m["phrases"], percent))
-    return tried.select(F.col("set").alias("a"), F.when(opens, F.get(near, F.lit(0))["set"]).alias("b")).where("b IS NOT NULL")
+    counts = roots.groupBy("root").agg((F.count("*") + 1).alias("sets"))
+    rooted = leads.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set")).join(counts, "root", "left")
+    component = F.struct(F.coalesce("sets", F.lit(1)).alias("sets"), "root").alias("component")
+    placed = written(rooted.select("phrase", "set", "n", "reach", component), "placed")
+    # Sets of smaller components look for those of larger ones, so under each phrase the largest component looks for nothing.
+    divided = placed.groupBy("phrase").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most").select("phrase", "most")
+    sizes = placed.groupBy("phrase", F.col("n").alias("size")).agg(F.max("reach").alias("farthest"), F.max("component").alias("largest"))
+    looking = placed.join(divided, "phrase").where("component <> most").select("phrase", F.col("set").alias("a"), "n", "reach", F.col("component").alias("own"))
+    wanted = looking.join(sizes, "phrase").where("size <= reach AND n <= farthest AND own < largest").select("phrase", "size", "a", "n", "own")
+    there = placed.select("phrase", F.col("n").alias("size"), F.col("set").alias("b"), F.col("reach").alias("reach_there"), "component")
+    return wanted.join(there, ["phrase", "size"]).where("n <= reach_there AND own < component").select("a", "b").distinct()
 
 
 def group_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -223,12 +215,12 @@ def group_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     table = written(leading_phrases(docs, size, _common_phrases(docs, size), percent), "leading-phrases")
     once = table.where("set IS NOT NULL").groupBy("set").agg(F.first(F.struct("n", "leading")).alias("first")).select("set", "first.*")
     placed = once.select("set", "n", F.posexplode("leading").alias("place", "phrase"))
-    leads = placed.select("set", "n", "phrase", (F.col("place") < _foremost("n", percent)).alias("foremost"))
-    several = leads.groupBy("phrase").agg(F.count("*").alias("led"), F.bool_or("foremost").alias("any")).where("led > 1 AND any").select("phrase")
+    leads = placed.select("set", "n", "phrase", _reach("n", "place", percent).alias("reach")).where(100 * F.col("reach") >= percent * F.col("n"))
+    # The smaller of two linked sets reaches a set at least as large as itself.
+    several = leads.groupBy("phrase").agg(F.count("*").alias("led"), F.bool_or(F.col("reach") >= F.col("n")).alias("any")).where("led > 1 AND any").select("phrase")
     leads = written(leads.join(several, "phrase"), "shared-phrases")
-    texts = _Texts(docs, table.select("set", "text_hash").where("set IS NOT NULL").groupBy("set").agg(F.min("text_hash").alias("text_hash")), size)
-    links = written(_links_to_first(leads, texts, percent), "links")
-    links = links.unionByName(written(_links_between_groups(leads, texts, links, percent), "links"))
+    links = _links(written(_pairs_with_first(leads), "pairs"), docs, table, size, percent)
+    links = links.unionByName(_links(written(_pairs_between_components(leads, links), "pairs"), docs, table, size, percent))
     roots = components(links).select(F.col("node").alias("set"), "root")
     documents = table.select("doc_id", "set", F.col("n").alias("n_shingles"))
     rooted = documents.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
